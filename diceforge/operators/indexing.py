@@ -24,21 +24,17 @@ from diceforge.session import broadcast_bounded
 ROWS_PER_BUCKET = 500_000
 
 
-def range_index(values: DataFrame, col: str, out: str, offset: int = 0, partitions: int | None = None) -> DataFrame:
-    """Number the distinct values of ``col`` from ``offset`` in ascending (binary) order.
+def ordered_index(df: DataFrame, order: list[Column], out: str, offset: int = 0, partitions: int | None = None) -> DataFrame:
+    """Number all rows of ``df`` from ``offset`` in the total order ``order`` (ties must not occur).
 
-    ``values`` may hold repeats; they are removed first.  The result has one
-    row per distinct non-null value: ``col`` and ``out`` (long).
+    Rows are range-partitioned on the order, each partition is counted, and a
+    row's index is the count of the partitions before it plus its row number
+    inside its own partition; no step sees more than one partition's rows.
     """
-    spark = values.sparkSession
-    distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
+    spark = df.sparkSession
     if partitions is None:
         partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    ranged = (
-        distinct.repartitionByRange(partitions, F.col(col).asc())
-        .withColumn("_part", F.spark_partition_id())
-        .persist()
-    )
+    ranged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id()).persist()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running total is bounded by the partition count.
     offsets = counts.withColumn(
@@ -48,14 +44,23 @@ def range_index(values: DataFrame, col: str, out: str, offset: int = 0, partitio
             F.lit(0),
         ),
     ).select("_part", "_offset")
-    local = Window.partitionBy("_part").orderBy(F.col(col).asc())
+    local = Window.partitionBy("_part").orderBy(*order)
     return (
         ranged.join(broadcast_bounded(offsets, partitions), "_part")
         .withColumn(out, (F.lit(offset) + F.col("_offset") + F.row_number().over(local) - 1).cast("long"))
-        .select(col, out)
+        .drop("_part", "_offset")
     )
 
 
+def range_index(values: DataFrame, col: str, out: str, offset: int = 0, partitions: int | None = None) -> DataFrame:
+    """Number the distinct non-null values of ``col`` from ``offset`` in ascending (binary) order.
+
+    Columns: ``col`` and ``out`` (long).
+    """
+    distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
+    return ordered_index(distinct, [F.col(col).asc()], out, offset, partitions).select(col, out)
+
+
 def hash_cut(
     df: DataFrame,
     draw: Column,
