@@ -78,7 +78,7 @@ def _norm(value):
 def rows_of(frame: pd.DataFrame, columns) -> list:
     out = []
     for rec in frame[list(columns)].itertuples(index=False):
-        out.append(tuple(None if (not isinstance(v, (list, dict, str)) and pd.isna(v) and not (isinstance(v, float) and math.isnan(v))) else _norm(v) for v in rec))
+        out.append(tuple(None if (not isinstance(v, (list, dict, str, tuple)) and pd.isna(v)) else _norm(v) for v in rec))
     return sorted(out, key=repr)
 
 
