@@ -16,6 +16,7 @@ needs no further shuffle.
 
 from __future__ import annotations
 
+import math
 from typing import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from diceforge.functions.hashing import u01
 from diceforge.session import broadcast_bounded, scalar
 
 GRAM_SCHEMA = "item_id long, neighbor_id long, dot double"
@@ -209,3 +211,58 @@ def top_unrated(predictions: DataFrame, n: int = 5) -> DataFrame:
         .where(F.col("rank") <= n)
         .select("user_id", "rank", "item_id", "prediction")
     )
+
+
+def predict_pairs(history: DataFrame, neighborhoods: DataFrame, pairs: DataFrame, n_items: int | None = None,
+                  size: int | None = None) -> DataFrame:
+    """Item-item predictions for given ``user_id, item_id`` pairs only, 0 where no neighbour was rated.
+
+    Starts from the pairs: each pair meets at most ``size`` neighbours, and only
+    those are looked up in the user's history, so the work is bounded by
+    pairs x size whatever the size of the catalogue.
+    Columns: the pair columns plus ``prediction``.
+    """
+    bound = None if n_items is None or size is None else n_items * size
+    hood = broadcast_bounded(neighborhoods.select("item_id", F.col("neighbor_id").alias("_nb"), "sim"), bound)
+    keys = pairs.select("user_id", "item_id").distinct()
+    rated = history.select("user_id", F.col("item_id").alias("_nb"), F.col("rating").cast("double").alias("_r"))
+    sums = (
+        keys.join(hood, "item_id")
+        .join(rated, ["user_id", "_nb"])
+        .groupBy("user_id", "item_id")
+        .agg(F.sum(F.col("sim") * F.col("_r")).alias("_num"), F.sum("sim").alias("_den"))
+    )
+    pred = sums.select(
+        "user_id", "item_id", F.when(F.col("_den") > 0, F.col("_num") / F.col("_den")).otherwise(F.lit(0.0)).alias("prediction")
+    )
+    return pairs.join(pred, ["user_id", "item_id"], "left").withColumn("prediction", F.coalesce("prediction", F.lit(0.0)))
+
+
+def approx_item_similarity(cells: DataFrame, threshold: float = 0.05, seed: int = 11, oversample: float = 100.0) -> DataFrame:
+    """Cosine similarity estimated by DIMSUM sampling (Zadeh and Goel), for very large catalogues.
+
+    Each rating cell of item j is kept with probability ``p_j = min(1, sqrt(g) / |c_j|)``
+    and scaled by ``1 / min(sqrt(g), |c_j|)``, with ``g = oversample * ln(n) / threshold``;
+    the Gram matrix of the kept, scaled cells is then an unbiased estimate of
+    the cosine matrix.  Items whose norm is below ``sqrt(g)`` keep every cell,
+    so their pairs are exact; heavy items are thinned, which bounds the work
+    by the catalogue size instead of the number of users.  Pairs with no
+    common user never appear.  Draws hash (seed, user, item), so a run is
+    repeatable.
+    Columns: ``item_id long, neighbor_id long, sim double`` for both orders, item != neighbour.
+    """
+    stats = cells.groupBy("item_id").agg(F.sqrt(F.sum(F.col("rating").cast("double") ** 2)).alias("_norm"))
+    n_items = int(scalar(stats.agg(F.coalesce(F.max("item_id"), F.lit(-1)) + 1)))
+    if n_items <= 0:
+        return cells.sparkSession.createDataFrame([], "item_id long, neighbor_id long, sim double")
+    gamma = oversample * math.log(max(n_items, 2)) / threshold
+    root = math.sqrt(gamma)
+    sampled = (
+        cells.join(broadcast_bounded(stats, n_items), "item_id")
+        .where(u01(seed, "user_id", "item_id") < F.least(F.lit(1.0), F.lit(root) / F.col("_norm")))
+        .select("user_id", "item_id", (F.col("rating") / F.least(F.lit(root), F.col("_norm"))).alias("rating"))
+    )
+    upper = item_gram(sampled, n_items).where(F.col("item_id") != F.col("neighbor_id"))
+    est = upper.select("item_id", "neighbor_id", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("dot"))).alias("sim"))
+    mirrored = est.select(F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("neighbor_id"), "sim")
+    return est.unionByName(mirrored)

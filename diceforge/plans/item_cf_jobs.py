@@ -119,3 +119,7 @@ scored AS (SELECT m.exclude_self, c.rating - coalesce(p.prediction, 0.0) AS e
            LEFT JOIN pred p ON p.exclude_self = m.exclude_self AND p.user_id = c.user_id AND p.item_id = c.item_id)
 SELECT exclude_self, count(*)::BIGINT AS n, sqrt(avg(e * e)) AS rmse, coalesce(max(abs(e)), 0.0) AS max_error
 FROM scored GROUP BY exclude_self"""
+
+
+def approx_item_similarity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return item_cf.approx_item_similarity(load_cells(spark, folder))

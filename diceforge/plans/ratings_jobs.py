@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from diceforge.functions.hashing import u01_sql
 from diceforge.operators import bias, metrics, ratings, splits
-from diceforge.session import scalar
-from diceforge.sources import tables
+from diceforge.session import scalar, scratch_path
+from diceforge.sources import ratings_file, tables
 
 CELLS_CTE = "cells AS (SELECT DISTINCT user_id, system_id AS item_id, ratings AS rating FROM rating_export WHERE ratings <> 0)"
 
@@ -214,3 +214,14 @@ bi AS (SELECT item_id, sum(rating - mu) / any_value(m) AS b FROM train, mu, shap
 SELECT h.user_id, h.item_id, h.rating, mu.mu + coalesce(bu.b, 0) + coalesce(bi.b, 0) AS prediction
 FROM split h CROSS JOIN mu LEFT JOIN bu ON h.user_id = bu.user_id LEFT JOIN bi ON h.item_id = bi.item_id
 WHERE h.split = 'holdout'"""
+
+
+def write_ratings_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the exported ratings as the pipe-separated text file; return its lines."""
+    path = f"{scratch_path(spark, 'ratings-csv')}/ratings"
+    export = tables.rating_export(spark, folder)
+    ratings_file.write_ratings_csv(export, path, user_col="user_id", item_col="system_id", rating_col="ratings")
+    return ratings_file.read_rating_lines(spark, path)
+
+
+WRITE_RATINGS_CSV_SQL = "SELECT DISTINCT concat_ws('|', user_id, system_id, ratings) AS line FROM rating_export"

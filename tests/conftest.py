@@ -11,6 +11,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -61,6 +62,8 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, (list, tuple, np.ndarray)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
@@ -78,7 +81,7 @@ def _norm(value):
 def rows_of(frame: pd.DataFrame, columns) -> list:
     out = []
     for rec in frame[list(columns)].itertuples(index=False):
-        out.append(tuple(None if (not isinstance(v, (list, dict, str, tuple)) and pd.isna(v)) else _norm(v) for v in rec))
+        out.append(tuple(None if (not isinstance(v, (list, dict, str, tuple, np.ndarray)) and pd.isna(v)) else _norm(v) for v in rec))
     return sorted(out, key=repr)
 
 
