@@ -233,9 +233,12 @@ def search_nmf_grid(cells: DataFrame, m: int, n: int, ks=GRID_KS, l1s=GRID_WEIGH
         batch.run()
         scored = batch.score(held)
         summary = metrics.error_summary(scored, by=["model"]).collect()
+        batch.release()
         for r in summary:
             k_, l1, l2 = meta[r["model"]]
             results.append((r["model"], k_, l1, l2, int(r["n"]), r["rmse"]))
+    for frame in (labelled, train, held):
+        frame.unpersist()
     table = spark.createDataFrame(results, "grid_pos int, k int, l1 double, l2 double, n long, rmse double")
     return metrics.mark_best(table, "rmse", "grid_pos").select("k", "l1", "l2", "n", "rmse", "best")
 
