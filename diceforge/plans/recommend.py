@@ -36,6 +36,36 @@ def recommend_next_systems(reviews: DataFrame, n: int = 5, size: int = 75) -> Da
     )
 
 
+def recommendation_coverage(reviews: DataFrame, n: int = 5, size: int = 75) -> DataFrame:
+    """How the top-``n`` recommendations spread over the catalogue, one row per system.
+
+    ``recommended_to``: customers who get the system in their top ``n``;
+    ``first_choice``: customers who get it at rank 1; ``avg_rank``: its mean
+    rank where recommended (null if never).  Systems never recommended are
+    listed with zeros, so the share of the catalogue that recommendations
+    reach can be read off directly.
+    """
+    dictionary, n_items, cells = store_ratings(reviews)
+    sim = item_cf.item_similarity(cells, n_items)
+    hoods = item_cf.item_neighborhoods(sim, size)
+    top = item_cf.top_unrated(item_cf.predict_item_cf(cells, hoods, n_items, size, flag_rated=True), n)
+    per_item = top.groupBy("item_id").agg(
+        F.count(F.lit(1)).cast("long").alias("recommended_to"),
+        F.count(F.when(F.col("rank") == 1, F.lit(1))).cast("long").alias("first_choice"),
+        F.avg("rank").alias("avg_rank"),
+    )
+    return (
+        dictionary.join(per_item, "item_id", "left")
+        .select(
+            "item_id",
+            "system",
+            F.coalesce("recommended_to", F.lit(0)).cast("long").alias("recommended_to"),
+            F.coalesce("first_choice", F.lit(0)).cast("long").alias("first_choice"),
+            "avg_rank",
+        )
+    )
+
+
 def similar_systems(reviews: DataFrame, n: int = 10) -> DataFrame:
     """For each label, its ``n`` most similar other labels (sim > 0), for browsing."""
     dictionary, n_items, cells = store_ratings(reviews)
@@ -60,6 +90,10 @@ def recommend_next_systems_job(spark: SparkSession, folder: str) -> DataFrame:
     return recommend_next_systems(tables.review_docs(spark, folder))
 
 
+def recommendation_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    return recommendation_coverage(tables.review_docs(spark, folder))
+
+
 def similar_systems_job(spark: SparkSession, folder: str) -> DataFrame:
     return similar_systems(tables.review_docs(spark, folder))
 
@@ -132,3 +166,19 @@ ranked AS (
 )
 SELECT system, rank::INTEGER AS rank, neighbor_system, sim FROM ranked WHERE rank <= 10
 """
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH top AS ({RECOMMEND_NEXT_SYSTEMS_SQL}),
+dict AS (
+  SELECT system, (row_number() OVER (ORDER BY system) - 1)::BIGINT AS item_id
+  FROM (SELECT DISTINCT system FROM review_docs WHERE system IS NOT NULL)
+),
+per_item AS (
+  SELECT item_id, count(*)::BIGINT AS recommended_to,
+         count(*) FILTER (WHERE rank = 1)::BIGINT AS first_choice, avg(rank) AS avg_rank
+  FROM top GROUP BY item_id
+)
+SELECT d.item_id, d.system, coalesce(p.recommended_to, 0)::BIGINT AS recommended_to,
+       coalesce(p.first_choice, 0)::BIGINT AS first_choice, p.avg_rank
+FROM dict d LEFT JOIN per_item p ON d.item_id = p.item_id
+"""

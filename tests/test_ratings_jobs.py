@@ -30,6 +30,8 @@ CASES = [
     (item_cf_jobs.evaluate_item_cf_job, item_cf_jobs.EVALUATE_ITEM_CF_SQL),
     (recommend.recommend_next_systems_job, recommend.RECOMMEND_NEXT_SYSTEMS_SQL),
     (recommend.similar_systems_job, recommend.SIMILAR_SYSTEMS_SQL),
+    (recommend.recommendation_coverage_job, recommend.RECOMMENDATION_COVERAGE_SQL),
+    (ratings_jobs.write_ratings_csv_job, ratings_jobs.WRITE_RATINGS_CSV_SQL),
 ]
 
 
