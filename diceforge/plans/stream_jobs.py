@@ -3,7 +3,7 @@
 Each job runs its streams to completion over what is available
 (``availableNow``) and returns the resulting table; scheduled again, the same
 checkpoints pick up only new files.  See ``diceforge.streaming.review_events``
-for how repeated and late copies are resolved.
+for how repeated and late copies are resolved on the JVM.
 """
 
 from __future__ import annotations
@@ -17,45 +17,28 @@ from diceforge.sources.tables import REVIEW_DOCS_SCHEMA
 from diceforge.streaming import review_events as rev
 
 
-def resolve_event_copies(spark: SparkSession, events_path: str, work: str) -> str:
-    """Run the copy-resolution stream into ``work``; returns the change-log folder."""
+def resolve_event_copies(spark: SparkSession, events_path: str, work: str, consumers: dict | None = None) -> None:
+    """Run copy resolution over the events into ``work`` (change log plus one delta table per consumer)."""
     rev.use_durable_state_store(spark)
-    changes = f"{work}/changes"
-    rev.write_change_log(rev.read_event_stream(spark, events_path), changes, f"{work}/checkpoints/changes")
-    return changes
+    rev.resolve_copies(spark, rev.read_event_stream(spark, events_path), work, f"{work}/checkpoints/changes", consumers)
 
 
-def write_quarantine(spark: SparkSession, changes: str, path: str) -> DataFrame:
+def write_quarantine(spark: SparkSession, work: str, path: str) -> DataFrame:
     """Events whose winning copy is invalid, with the payload and the reason, written to ``path``."""
-    winners = rev.current_winners(rev.read_change_log(spark, changes))
+    winners = rev.current_winners(rev.read_change_log(spark, work))
     bad = winners.where(~F.col("valid")).select("event_id", "payload", "reason")
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _run_update_stream(frame: DataFrame, updates: str, checkpoint: str) -> None:
-    query = (
-        frame.writeStream.outputMode("update")
-        .foreachBatch(rev.write_versioned_updates(updates))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
 def stream_review_counts(spark: SparkSession, events_path: str, work: str) -> DataFrame:
-    """Distinct valid events per customer and exact system label, kept in the state store.
+    """Distinct valid events per customer and exact system label.
 
     Columns: ``user_id long, system string, rating long``.
     """
-    changes = resolve_event_copies(spark, events_path, work)
-    log = rev.read_change_log(spark, changes, streaming=True).where(F.col("valid"))
-    counts = log.groupBy(F.col("cust_id").alias("user_id"), "system").agg(F.sum("sign").cast("long").alias("rating"))
-    _run_update_stream(counts, f"{work}/counts", f"{work}/checkpoints/counts")
-    write_quarantine(spark, changes, f"{work}/quarantine")
-    latest = rev.latest_versions(spark, f"{work}/counts", ["user_id", "system"], ["rating"])
-    return latest.where(F.col("rating") > 0)
+    resolve_event_copies(spark, events_path, work, {"counts": rev.count_deltas})
+    write_quarantine(spark, work, f"{work}/quarantine")
+    return rev.counts_from_deltas(spark.read.schema(COUNT_DELTA_SCHEMA).parquet(f"{work}/counts"))
 
 
 def stream_system_activity_hourly(spark: SparkSession, events_path: str, work: str) -> DataFrame:
@@ -63,13 +46,12 @@ def stream_system_activity_hourly(spark: SparkSession, events_path: str, work: s
 
     Columns: ``system string, window_start timestamp, events long, reviewers long``.
     """
-    changes = resolve_event_copies(spark, events_path, work)
-    log = rev.read_change_log(spark, changes, streaming=True).where(F.col("valid"))
-    _run_update_stream(rev.hourly_activity(log), f"{work}/hourly", f"{work}/checkpoints/hourly")
-    latest = rev.latest_versions(spark, f"{work}/hourly", ["system", "window_start_us"], ["events", "reviewers"])
-    return latest.where(F.col("events") > 0).select(
-        "system", F.timestamp_micros("window_start_us").alias("window_start"), "events", "reviewers"
-    )
+    resolve_event_copies(spark, events_path, work, {"hourly": rev.hourly_deltas})
+    return rev.hourly_from_deltas(spark.read.schema(HOURLY_DELTA_SCHEMA).parquet(f"{work}/hourly"))
+
+
+COUNT_DELTA_SCHEMA = "user_id long, system string, delta long, batch_id long"
+HOURLY_DELTA_SCHEMA = "system string, window_start_us long, user_id long, delta long, batch_id long"
 
 
 def event_doc_id(event_id) -> F.Column:
@@ -84,9 +66,9 @@ def ingest_review_events(spark: SparkSession, events_path: str, store_path: str,
     restart) adds nothing twice.  Returns the valid events, one row per
     ``event_id``: ``event_id, cust_id, product_id, system, review, event_time``.
     """
-    changes = resolve_event_copies(spark, events_path, work)
-    write_quarantine(spark, changes, f"{work}/quarantine")
-    winners = rev.current_winners(rev.read_change_log(spark, changes)).where(F.col("valid"))
+    resolve_event_copies(spark, events_path, work)
+    write_quarantine(spark, work, f"{work}/quarantine")
+    winners = rev.current_winners(rev.read_change_log(spark, work)).where(F.col("valid"))
     events = winners.select("event_id", "cust_id", "product_id", "system", "review", "event_time")
     store = spark.read.schema(REVIEW_DOCS_SCHEMA).parquet(store_path)
     fresh = (
