@@ -99,7 +99,8 @@ def export_ratings(spark: SparkSession, reviews: DataFrame, out_dir: str, refres
         return ratings.implicit_ratings(reviews, d, d.count())
 
     counts = saved.load_or_build(spark, f"{out_dir}/counts", build_counts, refresh=refresh)
-    ratings_file.write_ratings_csv(counts, f"{out_dir}/ratings")
+    # An existing ratings file is kept; a new out_dir gives a fresh one.
+    ratings_file.write_ratings_csv(counts, f"{out_dir}/ratings", mode="ignore")
     return counts.select("user_id", "item_id", "rating")
 
 
@@ -142,7 +143,7 @@ FROM (SELECT coalesce(max(cust_id), 0) AS last FROM review_docs)"""
 def dedupe_review_store(spark: SparkSession, docs: DataFrame, out_path: str) -> DataFrame:
     """Keep the first document per (customer, product) and write the cleaned store."""
     cleaned = review_store.first_per_pair(docs)
-    cleaned.write.mode("overwrite").parquet(out_path)
+    cleaned.write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -161,7 +162,7 @@ def append_reviews_keyed(spark: SparkSession, docs: DataFrame, cutoff: dt.dateti
 
     The second append must add nothing; the appended store is returned.
     """
-    docs.where(F.col("inserted_at") < F.lit(cutoff)).select(*review_store.STORE_COLUMNS).write.mode("overwrite").parquet(store_path)
+    docs.where(F.col("inserted_at") < F.lit(cutoff)).select(*review_store.STORE_COLUMNS).write.parquet(store_path)
     incoming = docs.where(F.col("inserted_at") >= F.lit(cutoff)).select(*review_store.STORE_COLUMNS)
     review_store.append_reviews(spark, store_path, incoming)
     again = review_store.append_reviews(spark, store_path, incoming)
@@ -281,9 +282,9 @@ def refresh_ratings_upsert(spark: SparkSession, docs: DataFrame, cutoff: dt.date
     """
     before = docs.where(F.col("inserted_at") < F.lit(cutoff))
     earlier = export_ratings(spark, before, f"{out_dir}/v0")
-    old_dict = spark.read.parquet(f"{out_dir}/v0/dictionary")
+    old_dict = saved.read_saved(spark, f"{out_dir}/v0/dictionary")
     new_dict = extend_dictionary(old_dict, docs)
-    new_dict.write.mode("overwrite").parquet(f"{out_dir}/v1/dictionary")
+    new_dict.write.parquet(f"{out_dir}/v1/dictionary")
     dictionary = spark.read.parquet(f"{out_dir}/v1/dictionary").persist()
     current = ratings.implicit_ratings(docs, dictionary, dictionary.count())
     flagged = current.join(
@@ -292,7 +293,7 @@ def refresh_ratings_upsert(spark: SparkSession, docs: DataFrame, cutoff: dt.date
     flagged = flagged.select("user_id", "item_id", "rating", "changed").persist()
     changes = flagged.where("changed").select("user_id", "item_id", "rating")
     upserted = earlier.join(changes.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti").unionByName(changes)
-    upserted.write.mode("overwrite").parquet(f"{out_dir}/v1/counts")
+    upserted.write.parquet(f"{out_dir}/v1/counts")
     return flagged
 
 

@@ -18,17 +18,16 @@ from diceforge.streaming import review_events as rev
 
 
 def resolve_event_copies(spark: SparkSession, events_path: str, work: str, consumers: dict | None = None) -> None:
-    """Run copy resolution over the events into ``work`` (change log plus one delta table per consumer)."""
+    """Run copy resolution over the events into ``work``: the change log, the quarantine and one delta table per consumer."""
     rev.use_durable_state_store(spark)
-    rev.resolve_copies(spark, rev.read_event_stream(spark, events_path), work, f"{work}/checkpoints/changes", consumers)
+    every = {"quarantine": rev.quarantine_rows, **(consumers or {})}
+    rev.resolve_copies(spark, rev.read_event_stream(spark, events_path), work, f"{work}/checkpoints/changes", every)
 
 
-def write_quarantine(spark: SparkSession, work: str, path: str) -> DataFrame:
-    """Events whose winning copy is invalid, with the payload and the reason, written to ``path``."""
+def quarantined_events(spark: SparkSession, work: str) -> DataFrame:
+    """Events whose current winning copy is invalid: ``event_id, payload, reason``."""
     winners = rev.current_winners(rev.read_change_log(spark, work))
-    bad = winners.where(~F.col("valid")).select("event_id", "payload", "reason")
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return winners.where(~F.col("valid")).select("event_id", "payload", "reason")
 
 
 def stream_review_counts(spark: SparkSession, events_path: str, work: str) -> DataFrame:
@@ -37,7 +36,6 @@ def stream_review_counts(spark: SparkSession, events_path: str, work: str) -> Da
     Columns: ``user_id long, system string, rating long``.
     """
     resolve_event_copies(spark, events_path, work, {"counts": rev.count_deltas})
-    write_quarantine(spark, work, f"{work}/quarantine")
     return rev.counts_from_deltas(spark.read.schema(COUNT_DELTA_SCHEMA).parquet(f"{work}/counts"))
 
 
@@ -67,7 +65,6 @@ def ingest_review_events(spark: SparkSession, events_path: str, store_path: str,
     ``event_id``: ``event_id, cust_id, product_id, system, review, event_time``.
     """
     resolve_event_copies(spark, events_path, work)
-    write_quarantine(spark, work, f"{work}/quarantine")
     winners = rev.current_winners(rev.read_change_log(spark, work)).where(F.col("valid"))
     events = winners.select("event_id", "cust_id", "product_id", "system", "review", "event_time")
     store = spark.read.schema(REVIEW_DOCS_SCHEMA).parquet(store_path)

@@ -20,9 +20,12 @@ def rating_lines(ratings: DataFrame, user_col: str = "user_id", item_col: str =
     ).distinct()
 
 
-def write_ratings_csv(ratings: DataFrame, path: str, **cols) -> None:
-    """Write the cells as a folder of CR LF text files (exact repeated rows once)."""
-    rating_lines(ratings, **cols).write.mode("overwrite").option("lineSep", "\r\n").text(path)
+def write_ratings_csv(ratings: DataFrame, path: str, mode: str = "errorifexists", **cols) -> None:
+    """Write the cells as a folder of CR LF text files (exact repeated rows once).
+
+    By default an existing folder is an error; ``mode="ignore"`` keeps it.
+    """
+    rating_lines(ratings, **cols).write.mode(mode).option("lineSep", "\r\n").text(path)
 
 
 def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:

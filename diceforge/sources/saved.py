@@ -1,23 +1,35 @@
-"""Saved intermediate tables: reuse what was built before unless a refresh is asked for."""
+"""Saved intermediate tables: reuse what was built before unless a refresh is asked for.
+
+Each build is written as a new version folder ``<path>/version=<n>``; nothing
+saved is ever overwritten, and readers take the highest version.
+"""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_saved(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been saved there."""
+    """The latest saved version of the table at ``path``, or None when nothing has been saved there."""
     try:
-        return spark.read.parquet(path)
+        table = spark.read.parquet(path)
     except AnalysisException:
         return None
+    if "version" not in table.columns:
+        return table
+    latest = table.select(F.max("version")).first()[0]
+    if latest is None:
+        return None
+    return table.where(F.col("version") == F.lit(latest)).drop("version")
 
 
 def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
-    """Return the table saved at ``path``; without one (or with ``refresh``) build it, save it and return it.
+    """Return the table saved at ``path``; without one (or with ``refresh``) build it, save it as a new version and return it.
 
     A saved table is returned unchanged even if its sources have changed
     since: callers pass ``refresh=True`` to rebuild.
@@ -26,5 +38,5 @@ def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]
         saved = read_saved(spark, path)
         if saved is not None:
             return saved
-    build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    build().write.parquet(f"{path}/version={time.time_ns() // 1000}")
+    return read_saved(spark, path)

@@ -66,3 +66,14 @@ def test_restart_with_late_better_copies(spark, odd_dir, tmp_path, job, sql):
     assert_same_rows(actual, duck(odd_dir, sql))
     changes = spark.read.parquet(f"{work}/changes").toPandas()
     assert (changes["sign"] == -1).any(), "the split should replace some winners"
+
+
+def test_quarantine_holds_events_whose_winner_is_invalid(spark, odd_dir):
+    work = scratch_path(spark, "t-quarantine")
+    stream_jobs.stream_review_counts(spark, f"{odd_dir}/review_events.parquet", work)
+    actual = stream_jobs.quarantined_events(spark, work).toPandas()
+    sql = stream_jobs.EVENT_WINNERS_CTE.replace("valid AS (", "valid_rows AS (", 1)
+    expected = duck(odd_dir, f"""WITH {sql}
+        SELECT event_id FROM winners WHERE event_id NOT IN (SELECT event_id FROM valid_rows)""")
+    assert sorted(actual["event_id"]) == sorted(expected["event_id"])
+    assert actual["reason"].notna().all()
