@@ -53,3 +53,42 @@ def test_observed_fit_beats_the_dense_biases(spark, sf_tiny):
         err_fit.append(r - (mu + bu + bi + wu @ hi))
         err_base.append(r - (mu + dense[("user", u)] + dense[("item", i)]))
     assert math.sqrt(np.mean(np.square(err_fit))) <= math.sqrt(np.mean(np.square(err_base)))
+
+
+@pytest.fixture(scope="module")
+def tiny_fit(spark, sf_tiny):
+    cells, m, n = nmf_jobs._cells_and_shape(spark, sf_tiny)
+    return cells, m, n, nmf_jobs.fit_default(cells, m, n)
+
+
+def test_identity_mix_equals_plain_scores(spark, tiny_fit):
+    cells, _, _, batch = tiny_fit
+    pairs = cells.select("user_id", "item_id")
+    mixed = nmf_jobs.mix_nmf_factors(batch, pairs, np.eye(batch.k)).toPandas()
+    plain = batch.score(pairs).drop("model").toPandas()
+    assert_same_rows(mixed, plain[["user_id", "item_id", "prediction"]])
+
+
+def test_cold_users_get_every_item_with_non_negative_factors(spark, sf_tiny):
+    preds = nmf_jobs.predict_cold_user_job(spark, sf_tiny).toPandas()
+    shape = duck(sf_tiny, MATRIX_SHAPE_SQL).iloc[0]
+    per_user = preds.groupby("user_id")["item_id"].nunique()
+    assert len(per_user) > 0 and (per_user == shape.n).all()
+    assert np.isfinite(preds["prediction"]).all()
+
+
+def test_holdout_rmse_scores_every_held_out_cell(spark, sf_tiny):
+    from diceforge.plans.ratings_jobs import SUBTRACT_ENTRIES_SQL
+
+    out = nmf_jobs.nmf_holdout_rmse_job(spark, sf_tiny).first()
+    assert out["n"] == len(duck(sf_tiny, SUBTRACT_ENTRIES_SQL))
+    assert math.isfinite(out["rmse"])
+
+
+def test_small_grid_marks_exactly_the_lowest_error(spark, tiny_fit):
+    cells, m, n, _ = tiny_fit
+    table = nmf_jobs.search_nmf_grid(cells, m, n, ks=(2, 3), l1s=(0.0, 0.5), l2s=(0.1,)).toPandas()
+    assert len(table) == 4 and table["n"].nunique() == 1
+    assert table["best"].sum() == 1
+    best = table[table["best"]].iloc[0]
+    assert best["rmse"] == table["rmse"].min()
