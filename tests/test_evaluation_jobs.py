@@ -67,6 +67,15 @@ def test_compare_models_scores_the_same_pairs(spark, sf_small):
     ref = duck(sf_small, sql).iloc[0]
     assert out.loc["mean", "n"] == ref["n"]
     assert abs(out.loc["mean", "rmse"] - ref["rmse"]) < 1e-9
+    baseline_sql = sql.replace(
+        "SELECT count(*) AS n, sqrt(avg((rating - mu) * (rating - mu))) AS rmse FROM pairs, mu",
+        """, shape AS (SELECT max(user_id) + 1 AS m, max(system_id) + 1 AS n FROM rating_export),
+        bu AS (SELECT user_id, sum(rating - mu) / any_value(n) AS b FROM train, mu, shape GROUP BY user_id),
+        bi AS (SELECT item_id, sum(rating - mu) / any_value(m) AS b FROM train, mu, shape GROUP BY item_id)
+        SELECT count(*) AS n, sqrt(avg(power(p.rating - (mu.mu + bu.b + bi.b), 2))) AS rmse
+        FROM pairs p CROSS JOIN mu JOIN bu ON p.user_id = bu.user_id JOIN bi ON p.item_id = bi.item_id""",
+    )
+    assert abs(out.loc["baseline", "rmse"] - duck(sf_small, baseline_sql).iloc[0]["rmse"]) < 1e-9
 
 
 def test_sampled_similarity_meets_its_error_bound(spark, sf_small):
