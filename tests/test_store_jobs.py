@@ -81,3 +81,19 @@ def test_ratings_file_round_trip_rejects_malformed(spark, tmp_path):
     reasons = dict(rejected.collect())
     assert reasons == {"1|2": "wrong field count", "a|1|1": "non-integer field", "": "empty line",
                        "1|2|3|4": "wrong field count", "99999999999999999999|1|1": "value out of range"}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_approx_reviewers_within_the_stated_error(spark, folder_name):
+    from conftest import data_dir
+
+    folder = f"{data_dir().rstrip('/')}/{folder_name}"
+    est = store_jobs.approx_reviewers_per_system_job(spark, folder).toPandas().set_index("system")["reviewers_est"]
+    exact = duck(folder, "SELECT system, count(DISTINCT cust_id) AS n FROM review_docs WHERE system IS NOT NULL GROUP BY system")
+    exact = exact.set_index("system")["n"]
+    assert sorted(est.index) == sorted(exact.index)
+    for label, n in exact.items():
+        assert abs(est[label] - n) <= 0.05 * n + 2, (label, est[label], n)
+    docs = store_jobs.tables.review_docs(spark, folder)
+    doubled = store_jobs.approx_reviewers_per_system(docs.unionByName(docs)).toPandas().set_index("system")["reviewers_est"]
+    assert doubled.sort_index().tolist() == est.sort_index().tolist()
