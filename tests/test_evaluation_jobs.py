@@ -3,9 +3,6 @@
 import glob
 import math
 
-import pandas as pd
-import pytest
-
 from conftest import assert_same_rows, duck
 from diceforge.functions.hashing import u01_sql
 from diceforge.operators import item_cf, metrics, ratings

@@ -1,7 +1,6 @@
 """Review event streams: copy resolution, counts, hourly activity and ingest, against reference SQL."""
 
 import duckdb
-import pandas as pd
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
