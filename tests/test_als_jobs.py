@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import duck
+from table_checks import duck
 from diceforge.operators import als
 from diceforge.plans import als_jobs
 from diceforge.plans.ratings_jobs import UTILITY_MATRIX_SQL, load_cells

@@ -3,7 +3,7 @@
 import glob
 import math
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from diceforge.functions.hashing import u01_sql
 from diceforge.operators import item_cf, metrics, ratings
 from diceforge.plans import evaluation_jobs

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from diceforge.plans import nmf_jobs
 from diceforge.plans.ratings_jobs import MATRIX_SHAPE_SQL, RATING_BIASES_SQL, UTILITY_MATRIX_SQL
 

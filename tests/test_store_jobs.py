@@ -4,7 +4,7 @@ import unicodedata
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from diceforge.functions.labels import normalize_label
 from diceforge.plans import store_jobs
 from diceforge.sources import ratings_file
@@ -85,7 +85,7 @@ def test_ratings_file_round_trip_rejects_malformed(spark, tmp_path):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_approx_reviewers_within_the_stated_error(spark, folder_name):
-    from conftest import data_dir
+    from table_checks import data_dir
 
     folder = f"{data_dir().rstrip('/')}/{folder_name}"
     est = store_jobs.approx_reviewers_per_system_job(spark, folder).toPandas().set_index("system")["reviewers_est"]

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from diceforge.plans import stream_jobs
 from diceforge.session import scratch_path
 
