@@ -66,11 +66,9 @@ def encode_pieces_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``piece_ids`` and ``round_trip`` (null for a null text) of every row."""
-    codec = PieceCodec(docs.sparkSession)
-    coded = docs.select("doc_id", "text", codec.encode(F.col("text")).alias("piece_ids"))
-    back = coded.select("doc_id", "text", "piece_ids", codec.decode(F.col("piece_ids")).alias("back"))
-    return back.select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("back") == F.col("text")).alias("round_trip")
+    coded = docs.select("doc_id", PieceCodec(docs.sparkSession).encode_and_check(F.col("text")).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").alias("n_pieces"), F.col("coded.ids").alias("piece_ids"), "coded.round_trip"
     )
 
 

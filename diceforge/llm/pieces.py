@@ -33,7 +33,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 class Pieces:
     """One vocabulary and the segmentations found so far."""
 
-    LIMIT = 1_000_000  # words, and pairs of pieces, kept in memory
+    LIMIT = 300_000  # words, and pairs of pieces, kept in memory
+    BATCH_CHARS = 1_000_000  # texts are cut into words together up to this many characters
 
     def __init__(self, model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -105,8 +106,18 @@ class Pieces:
                 size -= len(last[size])
             yield word, pieces[::-1]
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Piece ids of whole texts; none for a null or empty text."""
+        batch, size = [], 0
+        for text in texts:
+            if batch and size + len(text or "") > self.BATCH_CHARS:
+                yield from self._encode_batch(batch)
+                batch, size = [], 0
+            batch.append(text)
+            size += len(text or "")
+        yield from self._encode_batch(batch)
+
+    def _encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         if len(self.found) > self.LIMIT:
             self.found.clear()
@@ -142,10 +153,25 @@ class PieceCodec:
 
         @F.pandas_udf("array<int>")
         def encoded(texts: pd.Series) -> pd.Series:
-            return pd.Series([None if t is None else ids for t, ids in zip(texts, _load(name).encode(list(texts)))], dtype=object)
+            return pd.Series([None if t is None else ids for t, ids in zip(texts, _load(name).encode(texts))], dtype=object)
 
         return encoded.asNondeterministic()(text)
 
+    def encode_and_check(self, text: Column) -> Column:
+        """A struct column (``ids``, ``round_trip``): piece ids, and whether they decode to the text.
+
+        Both are null for a null text. One pass needs half the workers of encoding and then decoding.
+        """
+        name = self.name
+
+        @F.pandas_udf("ids array<int>, round_trip boolean")
+        def checked(texts: pd.Series) -> pd.DataFrame:
+            pieces = _load(name)
+            rows = ((None, None) if t is None else (ids, pieces.decode(ids.tolist()) == t) for t, ids in zip(texts, pieces.encode(texts)))
+            return pd.DataFrame(rows, columns=["ids", "round_trip"], dtype=object)
+
+        return checked.asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The text of piece ids; null for null."""
         name = self.name

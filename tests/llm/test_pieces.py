@@ -37,4 +37,6 @@ def test_columns_round_trip_over_odd_rows(spark):
     rows = coded.select("doc_id", "text", "ids", codec.decode(F.col("ids")).alias("back")).orderBy("doc_id").collect()
     assert [r.back for r in rows] == texts
     assert rows[0].ids is None and rows[1].ids == []
+    checked = frame.select("doc_id", codec.encode_and_check(F.col("text")).alias("coded")).orderBy("doc_id").collect()
+    assert [(r.coded.ids, r.coded.round_trip) for r in checked] == [(r.ids, None if r.text is None else True) for r in rows]
     assert coded.limit(0).count() == 0
