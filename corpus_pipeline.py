@@ -22,8 +22,7 @@ def _name_beside(docs: DataFrame, wanted: str) -> str:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality network, trained on the labelled ones, scores below 0.3."""
-    labels = jobs.read(spark, folder, "labels").select("doc_id", "quality")
-    net = quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    net = quality.fit_quality(docs, jobs.read(spark, folder, "labels"))
     return docs.filter(net.probability(F.col("text")) >= 0.3)
 
 

@@ -51,8 +51,7 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, by a network trained on four fifths of the labelled ones."""
     docs = read(spark, folder, "documents")
-    labels = read(spark, folder, "labels").select("doc_id", "quality")
-    net = quality.fit_quality(docs.filter(~held_out(5, 0)).select("doc_id", "text").join(labels, "doc_id"))
+    net = quality.fit_quality(docs.filter(~held_out(5, 0)), read(spark, folder, "labels"))
     scored = quality.score_quality(docs, net)
     return scored.select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")

@@ -133,16 +133,18 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 8, batch: int =
 
 
 def fit_quality(
-    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", docs_per_label: int = 1000
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", docs_per_label: int = 1000
 ) -> ByteCnn:
     """Train on about ``docs_per_label`` whole texts of each label (0 and 1); null texts count as empty.
 
-    Other labels and nulls teach nothing. Without usable rows every text scores 0.5.
+    ``labels`` has ``id_col`` and ``label_col``. Other labels, nulls and ids without a document teach
+    nothing. Without usable rows every text scores 0.5. Only the sample's texts are moved.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), F.col(label_col).alias("label"))
-    rows = rows.filter(F.col("label").isin(0, 1))
-    sample = sample_per_label(rows, F.col("label"), F.coalesce(F.col("id").cast("string").cast("binary"), "text"), docs_per_label)
-    found = sample.orderBy("id", "text").select("text", "label").toPandas()
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).filter(F.col("label").isin(0, 1))
+    labels = labels.join(docs.select(F.col(id_col).alias("id")), "id", "left_semi")
+    sample = sample_per_label(labels, F.col("label"), F.col("id").cast("string"), docs_per_label).distinct()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    found = texts.join(F.broadcast(sample), "id").orderBy("id", "text").select("text", "label").toPandas()
     return train([bytes(t or b"") for t in found["text"]], found["label"].to_numpy(np.float32))
 
 

@@ -93,7 +93,7 @@ def test_quality_of_unseen_documents(spark, tables):
 
 def test_quality_of_odd_rows_and_without_labels(spark):
     frame = odd_frame(spark)
-    net = quality.fit_quality(frame.withColumn("quality", F.lit(None).cast("int")))
+    net = quality.fit_quality(frame, frame.select("doc_id", F.lit(None).cast("int").alias("quality")))
     rows = quality.score_quality(frame, net).collect()
     assert len(rows) == len(ODD) + 1 and {r.score for r in rows} == {0.5}
     assert quality.score_quality(frame.limit(0), net).count() == 0
