@@ -14,11 +14,11 @@ from typing import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diceforge.operators.ratings import rating_pairs
-from diceforge.session import BROADCAST_ROW_LIMIT, checkpoint_root
+from diceforge.session import checkpoint_root
 
 
 def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 5,
@@ -66,47 +66,48 @@ def known_pairs(pairs: DataFrame, train: DataFrame) -> DataFrame:
     return pairs.join(users, "user_id", "left_semi").join(items, "item_id", "left_semi")
 
 
-def _top_unrated_scores(item_ids: np.ndarray, item_vecs, n: int, score_col: str):
+def _best_of_blocks(size: int, n: int, score_col: str):
+    """Scores of packed users with packed items: for each user, the block's ``n`` best unrated items and their ties."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vecs = item_vecs.value
-        order_ids = item_ids
-        for batch in batches:
-            if batch.empty:
-                continue
-            users = np.stack(batch["features"].to_numpy()).astype(np.float64)
-            scores = users @ vecs.T
-            out_u, out_r, out_i, out_s = [], [], [], []
-            for row, (uid, rated) in enumerate(zip(batch["user_id"].to_numpy(), batch["rated"])):
-                mask = np.isin(order_ids, np.asarray(rated if rated is not None else [], dtype=np.int64), invert=True)
-                cand_ids, cand_scores = order_ids[mask], scores[row][mask]
-                # Highest score first, ties by smaller item id.
-                pick = np.lexsort((cand_ids, -cand_scores))[:n]
-                out_u.extend([uid] * len(pick))
-                out_r.extend(range(1, len(pick) + 1))
-                out_i.extend(cand_ids[pick].tolist())
-                out_s.extend(cand_scores[pick].tolist())
-            yield pd.DataFrame({"user_id": np.asarray(out_u, dtype=np.int64), "rank": np.asarray(out_r, dtype=np.int32),
-                                "item_id": np.asarray(out_i, dtype=np.int64), score_col: np.asarray(out_s, dtype=np.float64)})
+        for row in (row for batch in batches for row in batch.itertuples(index=False)):
+            users, items = np.asarray(row.users), np.asarray(row.items)
+            vectors = lambda numbers: np.asarray(numbers, dtype=np.float64).reshape(-1, size)
+            scores = vectors(row.user_numbers) @ vectors(row.item_numbers).T
+            order = np.argsort(items)
+            rated = np.concatenate([np.asarray(r, dtype=np.int64) for r in row.rated])
+            owner = np.repeat(np.arange(len(users)), [len(r) for r in row.rated])
+            at = order[np.minimum(np.searchsorted(items, rated, sorter=order), len(items) - 1)]
+            here = items[at] == rated
+            scores[owner[here], at[here]] = -np.inf
+            least = np.partition(scores, -n, axis=1)[:, -n] if len(items) > n else np.full(len(users), -np.inf)
+            user, item = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+            yield pd.DataFrame({"user_id": users[user], "item_id": items[item], score_col: scores[user, item]})
 
     return run
 
 
-def recommend_unrated(model: ALSModel, cells: DataFrame, n: int = 5, score_col: str = "prediction") -> DataFrame:
+def recommend_unrated(model: ALSModel, cells: DataFrame, n: int = 5, score_col: str = "prediction",
+                      user_block: int = 1000, item_block: int = 4000) -> DataFrame:
     """Each user's ``n`` unrated items with the highest factor score (ties: smaller item id).
 
-    Scores every item for every user, as the top-k needs; the item factors are
-    broadcast (their row count is checked) and each task scores its users
-    with one matrix product, so no user-item pair becomes a row.
+    Users and items are packed into blocks. Each pair of blocks is scored by one matrix product, which
+    gives back the best items only, so neither side has to fit on one machine.
     """
-    spark = cells.sparkSession
-    items = model.itemFactors
-    n_items = items.count()
-    if n_items > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"{n_items} item factors are too many to broadcast for scoring")
-    local = items.orderBy("id").toPandas()
-    item_ids = local["id"].to_numpy().astype(np.int64)
-    vecs = spark.sparkContext.broadcast(np.stack(local["features"].to_numpy()).astype(np.float64) if len(local) else np.zeros((0, 0)))
-    rated = cells.groupBy("user_id").agg(F.collect_list(F.col("item_id").cast("long")).alias("rated"))
-    users = model.userFactors.select(F.col("id").cast("long").alias("user_id"), "features").join(rated, "user_id", "left")
-    schema = f"user_id long, rank int, item_id long, {score_col} double"
-    return users.mapInPandas(_top_unrated_scores(item_ids, vecs, n, score_col), schema)
+
+    def packed(rows: DataFrame, per_block: int, name: str, *more: Column) -> tuple[DataFrame, int]:
+        blocks = max(1, -(-rows.count() // per_block))
+        block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(f"{name}_block")
+        numbers = F.flatten(F.collect_list("features")).alias(f"{name}_numbers")
+        return rows.groupBy(block).agg(F.collect_list("id").alias(f"{name}s"), numbers, *more), blocks
+
+    rated = cells.groupBy(F.col("user_id").alias("id")).agg(F.collect_list(F.col("item_id").cast("long")).alias("rated"))
+    users = model.userFactors.select(F.col("id").cast("long").alias("id"), "features").join(rated, "id", "left")
+    users = users.withColumn("rated", F.coalesce("rated", F.array().cast("array<long>")))
+    items, n_blocks = packed(model.itemFactors.select(F.col("id").cast("long").alias("id"), "features"), item_block, "item")
+    users, _ = packed(users, user_block, "user", F.collect_list("rated").alias("rated"))
+    pairs = users.withColumn("item_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(items, "item_block")
+    best = pairs.mapInPandas(_best_of_blocks(model.rank, n, score_col), f"user_id long, item_id long, {score_col} double")
+    order = Window.partitionBy("user_id").orderBy(F.desc(score_col), "item_id")
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("user_id", "rank", "item_id", score_col)

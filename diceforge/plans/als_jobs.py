@@ -8,6 +8,8 @@ count beside the RMSE.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,17 +39,25 @@ def predict_als_job(spark: SparkSession, folder: str) -> DataFrame:
     return als.predict_als(model, als.known_pairs(test, train))
 
 
+LOG = logging.getLogger(__name__)
+
+
 def score_rank(train: DataFrame, pairs: DataFrame, rank: int):
-    """Fit one rank and score ``pairs``: ``(model, rmse, failed_stage)``; failures are recorded, not hidden."""
+    """Fit one rank and score ``pairs``: ``(model, rmse, failed_stage)``.
+
+    The stage is ``fit`` or ``score``, or None if both worked; the whole error goes to the log.
+    """
     try:
         model = als.fit_als(train, rank=rank)
-    except Exception as exc:  # a failing rank is reported with its stage and skipped
-        return None, None, f"fit: {type(exc).__name__}: {exc}"[:500]
+    except Exception:  # a failing rank is reported with its stage and skipped
+        LOG.exception("fitting rank %s failed", rank)
+        return None, None, "fit"
     try:
         scored = metrics.join_predictions(pairs, als.predict_als(model, pairs), missing="drop")
         rmse = scored.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
-    except Exception as exc:
-        return model, None, f"score: {type(exc).__name__}: {exc}"[:500]
+    except Exception:
+        LOG.exception("scoring rank %s failed", rank)
+        return model, None, "score"
     return model, rmse, None
 
 
