@@ -7,6 +7,8 @@ the session's shared checkpoint folder, one fresh folder per run.
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +92,7 @@ def export_ratings(spark: SparkSession, reviews: DataFrame, out_dir: str, refres
     """Build (or reuse) the dictionary and counts of a review store and write the ratings file.
 
     Layout below ``out_dir``: ``dictionary/`` and ``counts/`` (Parquet), and
-    ``ratings/`` (pipe-separated text, CR LF).  Returns the counts.
+    ``ratings/version=*`` (pipe-separated text, CR LF).  Returns the counts.
     """
     dictionary = load_or_build_dictionary(spark, reviews, f"{out_dir}/dictionary", refresh)
 
@@ -99,8 +101,10 @@ def export_ratings(spark: SparkSession, reviews: DataFrame, out_dir: str, refres
         return ratings.implicit_ratings(reviews, d, d.count())
 
     counts = saved.load_or_build(spark, f"{out_dir}/counts", build_counts, refresh=refresh)
-    # An existing ratings file is kept; a new out_dir gives a fresh one.
-    ratings_file.write_ratings_csv(counts, f"{out_dir}/ratings", mode="ignore")
+    # The file has the version of the counts it holds; one whose write was stopped gets a folder beside it.
+    version = saved.finished_versions(spark, f"{out_dir}/counts")[-1]
+    if not any(name.startswith(version) for name in saved.finished_versions(spark, f"{out_dir}/ratings")):
+        ratings_file.write_ratings_csv(counts, f"{out_dir}/ratings/{version}-{uuid.uuid4().hex[:8]}")
     return counts.select("user_id", "item_id", "rating")
 
 

@@ -9,23 +9,20 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+
+def finished_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the version folders below ``path`` whose write has finished, the oldest first."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(status.getPath().getParent().getName() for status in found)
 
 
 def read_saved(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest saved version of the table at ``path``, or None when nothing has been saved there."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if "version" not in table.columns:
-        return table
-    latest = table.select(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return table.where(F.col("version") == F.lit(latest)).drop("version")
+    """The latest finished version of the table at ``path``, which may be empty, or None without one."""
+    versions = finished_versions(spark, path)
+    return spark.read.parquet(f"{path}/{versions[-1]}") if versions else None
 
 
 def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
