@@ -130,7 +130,7 @@ def item_similarity(cells: DataFrame, n_items: int | None = None) -> DataFrame:
             "item_id",
             "neighbor_id",
             F.when(F.col("item_id") == F.col("neighbor_id"), F.lit(1.0))
-            .otherwise(F.col("dot") / (F.col("_ni") * F.col("_norm")))
+            .otherwise(F.least(F.lit(1.0), F.col("dot") / (F.col("_ni") * F.col("_norm"))))  # rounding may pass 1
             .alias("sim"),
         )
     )
