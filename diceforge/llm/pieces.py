@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 MODEL_FILE = "piece_bpe_32k.model"
+ROWS = 500  # handed back to Spark at a time, since ids take more room than text
 
 
 class Pieces:
@@ -165,10 +166,14 @@ class PieceCodec:
         name = self.name
 
         @F.pandas_udf("ids array<int>, round_trip boolean")
-        def checked(texts: pd.Series) -> pd.DataFrame:
+        def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             pieces = _load(name)
-            rows = ((None, None) if t is None else (ids, pieces.decode(ids.tolist()) == t) for t, ids in zip(texts, pieces.encode(texts)))
-            return pd.DataFrame(rows, columns=["ids", "round_trip"], dtype=object)
+            for batch in batches:
+                for start in range(0, len(batch), ROWS):
+                    texts = batch.iloc[start : start + ROWS]
+                    coded = zip(texts, pieces.encode(texts))
+                    rows = ((None, None) if t is None else (ids, pieces.decode(ids.tolist()) == t) for t, ids in coded)
+                    yield pd.DataFrame(rows, columns=["ids", "round_trip"], dtype=object)
 
         return checked.asNondeterministic()(text)
 
