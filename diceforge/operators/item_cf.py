@@ -2,16 +2,16 @@
 
 ``sim(i, j) = sum_u r_ui r_uj / (|r_i| |r_j|)`` with no centring; the norms run
 over every user.  The numerator is the item Gram matrix ``X^T X`` of the
-user-by-item rating matrix.  Instead of joining the ratings to themselves
-(which emits every pair of items a user rated), each task builds the Gram
-matrix of its own users with a dense matrix product and emits at most one
-partial sum per item pair; a grouped sum then adds the partials.  The rows
-moved are bounded by (tasks x item pairs), whatever the users' activity.
+user-by-item rating matrix.  The item ids are cut into tiles of fixed width.
+Each task multiplies its users' cells of one pair of tiles at a time as dense
+matrices and emits one partial sum per item pair; a grouped sum adds the
+partials.  Task memory is one product of two tiles, whatever the number of
+items or the users' activity.
 
 Predictions multiply each user's ratings by the neighbourhood weights: a
-broadcast join of the ratings to the (bounded) neighbourhood table and one
-grouped sum per (user, item), partitioned by user so that the later top-k
-needs no further shuffle.
+join of the ratings to the neighbourhood table and one grouped sum per
+(user, item), partitioned by user so that the later top-k needs no further
+shuffle.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import math
 from typing import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,86 +28,64 @@ from diceforge.functions.hashing import u01
 from diceforge.session import broadcast_bounded, scalar
 
 GRAM_SCHEMA = "item_id long, neighbor_id long, dot double"
-# Above this many item ids a dense per-task accumulator would be too large;
-# the sparse accumulator is used instead.
-DENSE_ITEM_LIMIT = 4096
+TILE_WIDTH = 512
 
 
-def _gram_partials(n_items: int):
-    """Per-task partial Gram sums over the users of the task, as (i, j >= i, dot) rows."""
+def _tile_products(width: int):
+    """Sums of products over a task's users, for rows ordered by their pair of tiles."""
 
-    def emit_dense(acc: np.ndarray) -> Iterator[pd.DataFrame]:
-        iu, ju = np.nonzero(np.triu(acc))
-        if len(iu):
-            yield pd.DataFrame({"item_id": iu.astype("int64"), "neighbor_id": ju.astype("int64"), "dot": acc[iu, ju]})
+    def dense(cells: pa.ListArray) -> np.ndarray:
+        flat = cells.flatten()
+        users = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
+        block = np.zeros((len(cells), width))
+        np.add.at(block, (users, flat.field("column").to_numpy()), flat.field("rating").to_numpy())
+        return block
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        dense = n_items <= DENSE_ITEM_LIMIT
-        acc = np.zeros((n_items, n_items)) if dense else None
-        sparse_parts: list[pd.DataFrame] = []
-        carry = None
+    def item_pairs(tiles: tuple[int, int], sums: np.ndarray) -> pa.RecordBatch:
+        i, j = np.nonzero(np.triu(sums) if tiles[0] == tiles[1] else sums)
+        columns = [i + tiles[0] * width, j + tiles[1] * width, sums[i, j]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["item_id", "neighbor_id", "dot"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, sums = None, None
         for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
-            if batch.empty:
-                continue
-            # A user's cells arrive together (the input is sorted by user) but may
-            # straddle a batch boundary: hold the last user back for the next batch.
-            last_user = batch["user_id"].iat[-1]
-            tail = batch["user_id"].to_numpy() == last_user
-            carry = batch[tail]
-            body = batch[~tail]
-            if not body.empty:
-                _accumulate(body, acc, sparse_parts, n_items)
-        if carry is not None and not carry.empty:
-            _accumulate(carry, acc, sparse_parts, n_items)
-        if dense:
-            yield from emit_dense(acc)
-        elif sparse_parts:
-            parts = pd.concat(sparse_parts, ignore_index=True)
-            yield parts.groupby(["item_id", "neighbor_id"], as_index=False)["dot"].sum()
+            tiles = np.column_stack([batch["tile"].to_numpy(), batch["other_tile"].to_numpy()])
+            starts = np.flatnonzero(np.r_[True, (tiles[1:] != tiles[:-1]).any(axis=1)]) if len(tiles) else []
+            for start, end in zip(starts, [*starts[1:], len(tiles)]):
+                pair = tuple(tiles[start].tolist())
+                if pair != current:
+                    if current is not None:
+                        yield item_pairs(current, sums)
+                    current, sums = pair, np.zeros((width, width))
+                rows = batch.slice(start, end - start)
+                sums += dense(rows["cells"]).T @ dense(rows["other_cells"])
+        if current is not None:
+            yield item_pairs(current, sums)
 
     return run
 
 
-def _accumulate(cells: pd.DataFrame, acc, sparse_parts, n_items: int) -> None:
-    users, rows = np.unique(cells["user_id"].to_numpy(), return_inverse=True)
-    items = cells["item_id"].to_numpy().astype(np.int64)
-    vals = cells["rating"].to_numpy().astype(np.float64)
-    if acc is not None:
-        # Dense block of this batch's users: rows x items, then X^T X by BLAS.
-        block = np.zeros((len(users), n_items))
-        np.add.at(block, (rows, items), vals)
-        acc += block.T @ block
-        return
-    # Sparse path for very many items: pair each user's cells, pre-aggregated per task.
-    order = np.argsort(rows, kind="stable")
-    rows, items, vals = rows[order], items[order], vals[order]
-    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-    ends = np.r_[starts[1:], len(rows)]
-    out_i, out_j, out_v = [], [], []
-    for s, e in zip(starts, ends):
-        it, vv = items[s:e], vals[s:e]
-        ii, jj = np.meshgrid(np.arange(e - s), np.arange(e - s), indexing="ij")
-        keep = it[ii] <= it[jj]
-        out_i.append(it[ii][keep])
-        out_j.append(it[jj][keep])
-        out_v.append((vv[ii] * vv[jj])[keep])
-    frame = pd.DataFrame({"item_id": np.concatenate(out_i), "neighbor_id": np.concatenate(out_j), "dot": np.concatenate(out_v)})
-    sparse_parts.append(frame.groupby(["item_id", "neighbor_id"], as_index=False)["dot"].sum())
-
-
-def item_gram(cells: DataFrame, n_items: int | None = None) -> DataFrame:
+def item_gram(cells: DataFrame, tile_width: int = TILE_WIDTH) -> DataFrame:
     """Upper triangle (diagonal included) of the item Gram matrix: ``item_id <= neighbor_id``."""
-    if n_items is None:
-        n_items = int(scalar(cells.agg(F.coalesce(F.max("item_id"), F.lit(-1)) + 1)))
     partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    by_user = (
-        cells.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
-        .repartition(partitions, "user_id")
-        .sortWithinPartitions("user_id")
+    cell = F.struct(
+        (F.col("item_id") % tile_width).cast("int").alias("column"), F.col("rating").cast("double").alias("rating")
+    )
+    per_user = (
+        cells.repartition(partitions, "user_id")
+        .groupBy("user_id", F.floor(F.col("item_id") / tile_width).alias("tile"))
+        .agg(F.collect_list(cell).alias("cells"))
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("tile", "cells")).alias("tiles"))
+    )
+    tile_pairs = (
+        per_user.select("tiles", F.explode("tiles").alias("one"))
+        .select("one", F.explode("tiles").alias("other"))
+        .where("one.tile <= other.tile")
+        .select("one.tile", "one.cells", F.col("other.tile").alias("other_tile"), F.col("other.cells").alias("other_cells"))
+        .sortWithinPartitions("tile", "other_tile")
     )
-    partials = by_user.mapInPandas(_gram_partials(max(n_items, 0)), GRAM_SCHEMA)
+    partials = tile_pairs.mapInArrow(_tile_products(tile_width), GRAM_SCHEMA)
     return partials.groupBy("item_id", "neighbor_id").agg(F.sum("dot").alias("dot"))
 
 
@@ -116,16 +94,15 @@ def item_similarity(cells: DataFrame, n_items: int | None = None) -> DataFrame:
 
     Columns: ``item_id long, neighbor_id long, sim double``.
     """
-    gram = item_gram(cells, n_items).where(F.col("dot") > 0).persist()
+    gram = item_gram(cells).where(F.col("dot") > 0).persist()
     norms = gram.where(F.col("item_id") == F.col("neighbor_id")).select(
         F.col("item_id").alias("_i"), F.sqrt("dot").alias("_norm")
     )
-    bound = n_items if n_items is not None else None
     upper = (
-        gram.join(broadcast_bounded(norms, bound), gram.item_id == F.col("_i"))
+        gram.join(broadcast_bounded(norms, n_items), gram.item_id == F.col("_i"))
         .drop("_i")
         .withColumnRenamed("_norm", "_ni")
-        .join(broadcast_bounded(norms, bound), F.col("neighbor_id") == F.col("_i"))
+        .join(broadcast_bounded(norms, n_items), F.col("neighbor_id") == F.col("_i"))
         .select(
             "item_id",
             "neighbor_id",
@@ -220,22 +197,24 @@ def predict_pairs(history: DataFrame, neighborhoods: DataFrame, pairs: DataFrame
     Starts from the pairs: each pair meets at most ``size`` neighbours, and only
     those are looked up in the user's history, so the work is bounded by
     pairs x size whatever the size of the catalogue.
-    Columns: the pair columns plus ``prediction``.
+    Columns: the pair columns plus ``prediction`` and ``prediction_from_others``, which leaves the user's
+    own rating of the item out.
     """
     bound = None if n_items is None or size is None else n_items * size
     hood = broadcast_bounded(neighborhoods.select("item_id", F.col("neighbor_id").alias("_nb"), "sim"), bound)
     keys = pairs.select("user_id", "item_id").distinct()
     rated = history.select("user_id", F.col("item_id").alias("_nb"), F.col("rating").cast("double").alias("_r"))
-    sums = (
+    weighted, other = F.col("sim") * F.col("_r"), F.col("_nb") != F.col("item_id")
+    means = (
         keys.join(hood, "item_id")
         .join(rated, ["user_id", "_nb"])
         .groupBy("user_id", "item_id")
-        .agg(F.sum(F.col("sim") * F.col("_r")).alias("_num"), F.sum("sim").alias("_den"))
-    )
-    pred = sums.select(
-        "user_id", "item_id", F.when(F.col("_den") > 0, F.col("_num") / F.col("_den")).otherwise(F.lit(0.0)).alias("prediction")
+        .agg(
+            F.try_divide(F.sum(weighted), F.sum("sim")).alias("prediction"),
+            F.try_divide(F.sum(F.when(other, weighted)), F.sum(F.when(other, F.col("sim")))).alias("prediction_from_others"),
+        )
     )
-    return pairs.join(pred, ["user_id", "item_id"], "left").withColumn("prediction", F.coalesce("prediction", F.lit(0.0)))
+    return pairs.join(means, ["user_id", "item_id"], "left").fillna(0.0, ["prediction", "prediction_from_others"])
 
 
 def approx_item_similarity(cells: DataFrame, threshold: float = 0.05, seed: int = 11, oversample: float = 100.0) -> DataFrame:
@@ -262,7 +241,7 @@ def approx_item_similarity(cells: DataFrame, threshold: float = 0.05, seed: int
         .where(u01(seed, "user_id", "item_id") < F.least(F.lit(1.0), F.lit(root) / F.col("_norm")))
         .select("user_id", "item_id", (F.col("rating") / F.least(F.lit(root), F.col("_norm"))).alias("rating"))
     )
-    upper = item_gram(sampled, n_items).where(F.col("item_id") != F.col("neighbor_id"))
+    upper = item_gram(sampled).where(F.col("item_id") != F.col("neighbor_id"))
     est = upper.select("item_id", "neighbor_id", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("dot"))).alias("sim"))
     mirrored = est.select(F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("neighbor_id"), "sim")
     return est.unionByName(mirrored)

@@ -60,12 +60,11 @@ def evaluate_item_cf(cells: DataFrame, n_items: int, size: int = NEIGHBORS, trai
     held = labelled.where(F.col("split") == "holdout").select("user_id", "item_id", "rating").persist()
     sim = item_cf.item_similarity(train, n_items)
     hoods = item_cf.item_neighborhoods(sim, size).persist()
-    rows = []
-    for exclude in (False, True):
-        use = hoods.where(F.col("item_id") != F.col("neighbor_id")) if exclude else hoods
-        preds = item_cf.predict_item_cf(held, use, n_items, size)
-        scored = metrics.join_predictions(held, preds, missing="zero")
-        rows.append(metrics.error_summary(scored).select(F.lit(exclude).alias("exclude_self"), "n", "rmse", "max_error"))
+    scored = item_cf.predict_pairs(held, hoods, held, n_items, size).persist()
+    rows = [
+        metrics.error_summary(scored, prediction=column).select(F.lit(exclude).alias("exclude_self"), "n", "rmse", "max_error")
+        for exclude, column in ((False, "prediction"), (True, "prediction_from_others"))
+    ]
     return rows[0].unionByName(rows[1])
 
 

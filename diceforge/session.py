@@ -7,9 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
-# Rows a broadcast side may hold when its size is bounded by arithmetic rather than measured.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Bytes a broadcast side may hold when its size is bounded by arithmetic rather than measured.
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,13 +53,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_bounded(df: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when ``row_bound`` (a proven upper bound on its rows) is small.
+def broadcast_bounded(df: DataFrame, row_bound: int | None, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when ``row_bound`` (a proven upper bound on its rows) proves it small in bytes.
 
-    Beyond the limit the frame is returned unchanged, and Spark plans a
-    shuffle join (or adaptive execution switches at run time).
+    That needs columns of fixed width. Otherwise, and beyond the limit, the frame is returned unchanged
+    and Spark chooses the join by the sizes that it measures.
     """
-    if row_bound is not None and 0 <= row_bound <= limit:
+    fixed_width = all(isinstance(field.dataType, (NumericType, BooleanType)) for field in df.schema.fields)
+    if row_bound is not None and fixed_width and row_bound * 8 * (len(df.columns) + 1) <= limit:
         return F.broadcast(df)
     return df
 
