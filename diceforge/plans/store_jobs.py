@@ -276,33 +276,46 @@ def extend_dictionary(old: DataFrame, reviews: DataFrame) -> DataFrame:
     return old.select("system", "item_id").unionByName(added.select("system", "item_id"))
 
 
-def refresh_ratings_upsert(spark: SparkSession, docs: DataFrame, cutoff: dt.datetime, out_dir: str) -> DataFrame:
-    """Fold reviews stored from ``cutoff`` on into the earlier ratings without renumbering systems.
+COUNTS_SCHEMA = "user_id long, item_id long, rating long, changed boolean, counted_until_us long"
 
-    The earlier export is written first; the dictionary is then extended and
-    saved, and the cells whose rating is new or changed are upserted into the
-    stored ratings table (rewritten as a new version).  Returns every cell
-    with its ``changed`` flag.
+
+def refresh_ratings(spark: SparkSession, docs: DataFrame, out_dir: str, until: dt.datetime | None = None) -> DataFrame:
+    """Fold the reviews stored since the last refresh into the ratings saved below ``out_dir``.
+
+    Reads only reviews whose ``inserted_at`` lies between the ``until`` of the last refresh and this one's
+    (default: just after the newest review). Labels keep their ids; new ones get the next ids in code-point
+    order. The ratings are saved together with the time up to which they count, so a refresh that was
+    stopped can be repeated. Returns every cell; ``changed`` marks those that this refresh added or raised.
     """
-    before = docs.where(F.col("inserted_at") < F.lit(cutoff))
-    earlier = export_ratings(spark, before, f"{out_dir}/v0")
-    old_dict = saved.read_saved(spark, f"{out_dir}/v0/dictionary")
-    new_dict = extend_dictionary(old_dict, docs)
-    new_dict.write.parquet(f"{out_dir}/v1/dictionary")
-    dictionary = spark.read.parquet(f"{out_dir}/v1/dictionary").persist()
-    current = ratings.implicit_ratings(docs, dictionary, dictionary.count())
-    flagged = current.join(
-        earlier.select("user_id", "item_id", F.col("rating").alias("_old")), ["user_id", "item_id"], "left"
-    ).withColumn("changed", F.col("_old").isNull() | (F.col("_old") != F.col("rating")))
-    flagged = flagged.select("user_id", "item_id", "rating", "changed").persist()
-    changes = flagged.where("changed").select("user_id", "item_id", "rating")
-    upserted = earlier.join(changes.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti").unionByName(changes)
-    upserted.write.parquet(f"{out_dir}/v1/counts")
-    return flagged
+    stored = F.unix_micros("inserted_at")
+    end = round(until.timestamp() * 1_000_000) if until else docs.agg(F.max(stored) + 1).first()[0]
+    earlier = saved.read_saved(spark, f"{out_dir}/counts")
+    if earlier is None:
+        earlier = spark.createDataFrame([], COUNTS_SCHEMA)
+    start = earlier.agg(F.max("counted_until_us")).first()[0]
+    fresh = docs if end is None else docs.where(F.col("inserted_at") < F.timestamp_micros(F.lit(end)))
+    if start is not None:
+        fresh = fresh.where(F.col("inserted_at") >= F.timestamp_micros(F.lit(start)))
+
+    known = saved.read_saved(spark, f"{out_dir}/dictionary")
+    if known is None:
+        known = spark.createDataFrame([], "system string, item_id long")
+    dictionary = saved.save(spark, extend_dictionary(known, fresh), f"{out_dir}/dictionary")
+    added = ratings.implicit_ratings(fresh, dictionary).withColumnRenamed("rating", "_added")
+    counts = earlier.select("user_id", "item_id", "rating").join(added, ["user_id", "item_id"], "full").select(
+        "user_id",
+        "item_id",
+        (F.coalesce("rating", F.lit(0)) + F.coalesce("_added", F.lit(0))).cast("long").alias("rating"),
+        F.col("_added").isNotNull().alias("changed"),
+        F.lit(end if start is None or end is None else max(start, end)).cast("long").alias("counted_until_us"),
+    )
+    return saved.save(spark, counts, f"{out_dir}/counts").select("user_id", "item_id", "rating", "changed")
 
 
 def refresh_ratings_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh_ratings_upsert(spark, tables.review_docs(spark, folder), REFRESH_CUTOFF, scratch_path(spark, "upsert"))
+    docs, out_dir = tables.review_docs(spark, folder), scratch_path(spark, "upsert")
+    refresh_ratings(spark, docs, out_dir, until=REFRESH_CUTOFF)
+    return refresh_ratings(spark, docs, out_dir)
 
 
 REFRESH_RATINGS_UPSERT_SQL = """WITH old_dict AS (

@@ -64,3 +64,26 @@ def parse_rating_lines(lines: DataFrame):
 def read_ratings_csv(spark: SparkSession, path: str):
     """Read a ratings folder: ``(rows, rejected)`` as in :func:`parse_rating_lines`."""
     return parse_rating_lines(read_rating_lines(spark, path))
+
+
+def load_ratings(spark: SparkSession, path: str, rejects_path: str) -> DataFrame:
+    """The typed rows of a ratings folder.
+
+    Malformed lines are set aside in the table ``lines`` below ``rejects_path`` and counted per reason in ``counts``.
+    """
+    rows, rejected = read_ratings_csv(spark, path)
+    rejected.write.parquet(f"{rejects_path}/lines")
+    kept = spark.read.schema(rejected.schema).parquet(f"{rejects_path}/lines")
+    kept.groupBy("reason").agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{rejects_path}/counts")
+    return rows
+
+
+def read_ratings_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A pipe-separated file of unknown column types, as columns ``_c0``, ``_c1``, ...
+
+    Each column gets the first of int, bigint, double and string that holds every value of the whole file.
+    """
+    guessed = spark.read.csv(path, sep="|", inferSchema=True)
+    kinds = {name: "double" if kind.startswith("decimal") else kind for name, kind in guessed.dtypes}
+    schema = ", ".join(f"{name} {kind if kind in ('int', 'bigint', 'double') else 'string'}" for name, kind in kinds.items())
+    return spark.read.schema(schema).csv(path, sep="|") if kinds else guessed

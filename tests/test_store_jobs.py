@@ -1,6 +1,7 @@
 """Review-store jobs against their DuckDB reference queries, plus brute-force checks."""
 
 import unicodedata
+from datetime import datetime, timezone
 
 import pytest
 
@@ -8,6 +9,7 @@ from table_checks import assert_same_rows, duck
 from diceforge.functions.labels import normalize_label
 from diceforge.plans import store_jobs
 from diceforge.sources import ratings_file
+from diceforge.sources.tables import REVIEW_DOCS_SCHEMA
 
 CASES = [
     (store_jobs.read_review_store_job, store_jobs.READ_REVIEW_STORE_SQL),
@@ -97,3 +99,32 @@ def test_approx_reviewers_within_the_stated_error(spark, folder_name):
     docs = store_jobs.tables.review_docs(spark, folder)
     doubled = store_jobs.approx_reviewers_per_system(docs.unionByName(docs)).toPandas().set_index("system")["reviewers_est"]
     assert doubled.sort_index().tolist() == est.sort_index().tolist()
+
+
+def test_repeated_refreshes_equal_a_full_count(spark, tmp_path):
+    day = lambda n: datetime(2020, 1, n, tzinfo=timezone.utc)
+    rows = [("a", 1, 1, "Beta", day(1)), ("b", 1, 2, "Beta", day(1)), ("c", 2, 1, "Beta", day(5)), ("d", 1, 3, "Alpha", day(5)),
+            ("e", 1, 4, None, day(5)), ("f", 1, 5, "Beta", day(9)), ("g", 3, 5, "Gamma", day(9))]
+    docs = spark.createDataFrame([(*r[:4], "", r[4]) for r in rows], REVIEW_DOCS_SCHEMA)
+    refresh = lambda until: sorted(tuple(r) for r in store_jobs.refresh_ratings(spark, docs, str(tmp_path), until).collect())
+    assert refresh(day(1)) == []
+    assert refresh(day(2)) == [(1, 0, 2, True)]
+    assert refresh(day(6)) == [(1, 0, 2, False), (1, 1, 1, True), (2, 0, 1, True)]
+    assert refresh(None) == [(1, 0, 3, True), (1, 1, 1, False), (2, 0, 1, False), (3, 2, 1, True)]
+    assert refresh(None) == [(1, 0, 3, False), (1, 1, 1, False), (2, 0, 1, False), (3, 2, 1, False)]
+
+
+def test_malformed_lines_are_set_aside_and_counted(spark, tmp_path):
+    # Lines made up for the test.
+    spark.createDataFrame([("1|2|3",), ("1|2",), ("1",), ("x|2|3",)], "value string").write.text(str(tmp_path / "in"))
+    rows = ratings_file.load_ratings(spark, str(tmp_path / "in"), str(tmp_path / "bad"))
+    assert [tuple(r) for r in rows.collect()] == [(1, 2, 3)]
+    assert dict(spark.read.parquet(str(tmp_path / "bad/counts")).collect()) == {"wrong field count": 2, "non-integer field": 1}
+
+
+def test_inferred_types_hold_every_value(spark, tmp_path):
+    lines = ["1|1|1|1|2020-01-01"] * 50 + ["2|3000000000|0.5|x|2020-01-02"]
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(str(tmp_path / "in"))
+    rows = ratings_file.read_ratings_inferred(spark, str(tmp_path / "in"))
+    assert [kind for _, kind in rows.dtypes] == ["int", "bigint", "double", "string", "string"]
+    assert rows.count() == 51
