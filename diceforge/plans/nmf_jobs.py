@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diceforge.functions.hashing import u01, u01_sql
-from diceforge.operators import als, metrics, nmf, ratings, splits
+from diceforge.operators import metrics, nmf, ratings, splits
+from diceforge.operators.nmf_observed import fit_observed
+from diceforge.plans import nmf_model
 from diceforge.plans.ratings_jobs import CELLS_CTE, entry_split, load_cells, shape_of
-from diceforge.session import broadcast_bounded, cut_lineage
+from diceforge.session import broadcast_bounded, scratch_path
 
 DEFAULTS = dict(k=4, max_iter=100, thresh=1e-4, l1=0.1, l2=0.1, variant="scalar", seed=5)
 
@@ -22,15 +24,6 @@ def _cells_and_shape(spark: SparkSession, folder: str):
     return cells, m, n
 
 
-def _factor_rows(batch: nmf.BiasedNMFBatch, with_bias: bool = True) -> DataFrame:
-    k = batch.k
-    arr = F.array(*[F.col(f"f{a}") for a in range(k)]).alias("factors")
-    users = batch.user_factors().select(F.lit("user").alias("side"), F.col("user_id").alias("id"), F.col("b_u").alias("bias"), arr)
-    items = batch.item_factors().select(F.lit("item").alias("side"), F.col("item_id").alias("id"), F.col("b_i").alias("bias"), arr)
-    out = users.unionByName(items)
-    return out if with_bias else out.drop("bias")
-
-
 def init_nmf_factors_job(spark: SparkSession, folder: str) -> DataFrame:
     _, m, n = _cells_and_shape(spark, folder)
     k, seed = 2, 5
@@ -109,8 +102,17 @@ def fit_default(cells: DataFrame, m: int, n: int, **overrides) -> nmf.BiasedNMFB
 
 
 def fit_biased_nmf_job(spark: SparkSession, folder: str) -> DataFrame:
+    return fit_and_keep(spark, folder).factors
+
+
+def fit_and_keep(spark: SparkSession, folder: str) -> nmf_model.NMFModel:
     cells, m, n = _cells_and_shape(spark, folder)
-    return _factor_rows(fit_default(cells, m, n))
+    return nmf_model.save_model(fit_default(cells, m, n), scratch_path(spark, "nmf-model"))
+
+
+def keep_nmf_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The cost of the kept model at the start and after every half-step."""
+    return fit_and_keep(spark, folder).costs
 
 
 def nmf_predict_all_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,38 +250,5 @@ def search_nmf_grid_job(spark: SparkSession, folder: str) -> DataFrame:
     return search_nmf_grid(cells, m, n)
 
 
-def fit_nmf_observed(cells: DataFrame, k: int = 4, reg: float = 0.1, bias_passes: int = 5, seed: int = 5):
-    """The written objective over rated cells only: shrunken biases, then non-negative ALS on the residuals.
-
-    Biases minimize the squared error of ``mu + b_u + b_i`` plus ``reg`` times
-    their squares, by alternating closed-form updates; Spark ALS with
-    ``nonnegative=True`` then fits the residuals.  Unrated cells play no part.
-    Returns ``(mu, users, items)`` tables of ``id, bias, factors``.
-    """
-    c = cells.select("user_id", "item_id", F.col("rating").cast("double").alias("rating")).persist()
-    mu = float(c.agg(F.avg("rating")).first()[0])
-    bi = c.select("item_id").distinct().withColumn("b_i", F.lit(0.0))
-    bu = None
-    for _ in range(bias_passes):
-        bu = cut_lineage(c.join(bi, "item_id").groupBy("user_id").agg(
-            (F.sum(F.col("rating") - F.lit(mu) - F.col("b_i")) / (F.count(F.lit(1)) + F.lit(reg))).alias("b_u")
-        ))
-        bi = cut_lineage(c.join(bu, "user_id").groupBy("item_id").agg(
-            (F.sum(F.col("rating") - F.lit(mu) - F.col("b_u")) / (F.count(F.lit(1)) + F.lit(reg))).alias("b_i")
-        ))
-    resid = c.join(bu, "user_id").join(bi, "item_id").select(
-        "user_id", "item_id", (F.col("rating") - F.lit(mu) - F.col("b_u") - F.col("b_i")).alias("rating")
-    )
-    model = als.fit_als(resid, rank=k, reg=reg, seed=seed, nonnegative=True)
-    users = model.userFactors.select(F.col("id").cast("long").alias("user_id"), F.col("features")).join(bu, "user_id")
-    items = model.itemFactors.select(F.col("id").cast("long").alias("item_id"), F.col("features")).join(bi, "item_id")
-    return mu, users, items
-
-
 def fit_nmf_observed_job(spark: SparkSession, folder: str) -> DataFrame:
-    cells = load_cells(spark, folder).persist()
-    _, users, items = fit_nmf_observed(cells)
-    factors = F.transform("features", lambda x: x.cast("double")).alias("factors")
-    return users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), F.col("b_u").alias("bias"), factors).unionByName(
-        items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), F.col("b_i").alias("bias"), factors)
-    )
+    return fit_observed(load_cells(spark, folder))[0]

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from diceforge.operators import nmf
+from diceforge.operators.nmf_observed import fit_observed
+from diceforge.plans import nmf_jobs, nmf_model
 
 # Fixture ratings: users 0 and 3 and item gaps are deliberate.
 F4 = [(1, 0, 2), (1, 1, 1), (2, 0, 1), (2, 2, 3), (4, 1, 2), (4, 2, 1), (5, 3, 1)]
@@ -76,3 +78,51 @@ def test_batched_candidates_equal_single_fits(spark):
         single = nmf.BiasedNMFBatch(df, 6, 4, 2, [nmf.Candidate(0, c.l1, c.l2)], max_iter=6, thresh=1e-3)
         single.run()
         assert [x for _, x in batch.states[c.model].history] == pytest.approx([x for _, x in single.states[0].history], abs=1e-9)
+
+
+# Uneven counts, so that the fitted factors are not all zero.
+UNEVEN = [(1, 0, 5), (1, 1, 1), (2, 0, 4), (2, 2, 1), (3, 1, 2), (3, 2, 6), (4, 0, 1), (4, 2, 3)]
+
+
+def test_observed_fit_never_rises_and_ends_at_a_minimum_of_its_last_side(spark):
+    cells = spark.createDataFrame(UNEVEN, "user_id long, item_id long, rating long")
+    rows, history = fit_observed(cells, k=2, max_passes=4, tolerance=0, sweeps=500)
+    assert all(later <= earlier + 1e-9 for earlier, later in zip(history, history[1:]))
+    fit = {(r.side, r.id): (r.bias, np.array(r.factors)) for r in rows.collect()}
+    mean = np.mean([r for _, _, r in UNEVEN])
+    error = {(u, i): r - mean - fit["user", u][0] - fit["item", i][0] - fit["user", u][1] @ fit["item", i][1] for u, i, r in UNEVEN}
+    objective = sum(e * e for e in error.values()) + 0.1 * sum(b * b + f @ f for b, f in fit.values())
+    assert objective == pytest.approx(history[-1])
+    assert any(f.any() for _, f in fit.values())
+    for item in range(3):
+        bias, factors = fit["item", item]
+        raters = [u for u, i, _ in UNEVEN if i == item]
+        assert sum(error[u, item] for u in raters) == pytest.approx(0.1 * bias, abs=1e-5)
+        slope = sum(error[u, item] * fit["user", u][1] for u in raters) - 0.1 * factors
+        assert all(abs(s) < 1e-5 if f > 0 else s < 1e-5 for s, f in zip(slope, factors))
+
+
+def test_saved_model_scores_mixes_and_serves_new_users(spark, tmp_path):
+    cells = spark.createDataFrame(UNEVEN, "user_id long, item_id long, rating long")
+    batch = nmf.fit_biased_nmf(cells, 5, 3, k=2, max_iter=4)
+    names = spark.createDataFrame([("Alpha", 0)], "system string, item_id long")
+    nmf_model.save_model(batch, str(tmp_path / "model"), names)
+    model = nmf_model.load_model(spark, str(tmp_path / "model"))
+    assert (model.m, model.n, model.mu) == (5, 3, pytest.approx(23 / 8)) and model.dictionary.count() == 1
+    costs = model.costs.orderBy("step").collect()
+    assert [c.side for c in costs[:3]] == [None, "item", "user"]
+    assert costs[1].change == pytest.approx(abs(costs[1].cost - costs[0].cost)) and costs[0].change is None
+
+    fit = {(r.side, r.id): (r.bias, np.array(r.factors)) for r in model.factors.collect()}
+    assert any(f.any() for (side, _), (_, f) in fit.items() if side == "user")
+    assert any(f.any() for (side, _), (_, f) in fit.items() if side == "item")
+    by_hand = lambda u, i, mix: model.mu + fit["user", u][0] + fit["item", i][0] + fit["user", u][1] @ mix @ fit["item", i][1]
+    pairs = cells.select("user_id", "item_id")
+    uneven = np.array([[1.0, 0.5], [0.0, 2.0]])
+    for scored, mix in ((model.score(pairs), np.eye(2)), (nmf_jobs.mix_nmf_factors(batch, pairs, uneven), uneven)):
+        assert {(r.user_id, r.item_id): r.prediction for r in scored.collect()} == pytest.approx(
+            {(u, i): by_hand(u, i, mix) for u, i, _ in UNEVEN})
+    # A new user with the counts of a known one gets that user's scores, as the last half-step was the users'.
+    new = spark.createDataFrame([(9, i, r) for u, i, r in UNEVEN if u == 3], "user_id long, item_id long, rating long")
+    assert {r.item_id: r.prediction for r in nmf_jobs.predict_cold_users(batch, new).collect()} == pytest.approx(
+        {i: by_hand(3, i, np.eye(2)) for i in range(3)})
