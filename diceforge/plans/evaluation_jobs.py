@@ -8,14 +8,17 @@ comparable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from diceforge.functions.hashing import u01
 from diceforge.operators import als, bias, item_cf, metrics
+from diceforge.operators.indexing import ordered_index
+from diceforge.plans import recommend
 from diceforge.plans.nmf_jobs import fit_default
 from diceforge.plans.ratings_jobs import load_cells, shape_of
 from diceforge.session import scalar
+from diceforge.sources import tables
 
 NEIGHBORS = 75
 ALS_RANK = 10
@@ -54,3 +57,80 @@ def compare_models(cells: DataFrame, m: int, n: int, seed: int = 0, test_from: f
 def compare_models_same_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     m, n = shape_of(spark, folder)
     return compare_models(load_cells(spark, folder).persist(), m, n)
+
+
+def recommendation_overlap(cells: DataFrame, n_items: int) -> DataFrame:
+    """Per customer, the five items that ALS and item-item cosine recommend, and how many they share.
+
+    Columns: ``user_id, als_items, cf_items, shared``; the lists are in rank order and may be empty.
+    """
+
+    def listed(top: DataFrame, name: str) -> DataFrame:
+        ranked = F.sort_array(F.collect_list(F.struct("rank", "item_id")))
+        return top.groupBy("user_id").agg(ranked["item_id"].alias(name))
+
+    by_als = listed(als.recommend_unrated(als.fit_als(cells, rank=ALS_RANK), cells, 5), "als_items")
+    by_cf = listed(recommend.top_items(cells, n_items)[0], "cf_items")
+    both = cells.select("user_id").distinct().join(by_als, "user_id", "left").join(by_cf, "user_id", "left")
+    lists = both.select("user_id", *[F.coalesce(c, F.array().cast("array<long>")).alias(c) for c in ("als_items", "cf_items")])
+    return lists.withColumn("shared", F.size(F.array_intersect("als_items", "cf_items")))
+
+
+def recommend_als_vs_cf_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
+    _, n = shape_of(spark, folder)
+    return recommendation_overlap(load_cells(spark, folder).persist(), n)
+
+
+def hide_last_taken_up(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Ratings with ``hidden`` true on the item that a customer of two or more items reviewed first most recently."""
+    labelled = reviews.where(F.col("system").isNotNull()).groupBy(F.col("cust_id").alias("user_id"), "system").agg(
+        F.count(F.lit(1)).alias("rating"), F.min("inserted_at").alias("since")
+    )
+    cells = labelled.join(dictionary, "system")
+    mine = Window.partitionBy("user_id")
+    last = F.max(F.struct("since", "item_id")).over(mine)["item_id"]
+    hidden = (F.count(F.lit(1)).over(mine) > 1) & (F.col("item_id") == last)
+    return cells.select("user_id", "item_id", "rating", hidden.alias("hidden"))
+
+
+def popularity_ranks(train: DataFrame, hidden: DataFrame) -> DataFrame:
+    """Each hidden item's place among the items its customer has not rated, the most widely rated first."""
+    users = train.groupBy("item_id").agg(F.count(F.lit(1)).alias("users"))
+    places = ordered_index(users, [F.desc("users"), F.asc("item_id")], "place").select("item_id", "place").persist()
+    sought = hidden.join(places, "item_id").select("user_id", F.col("place").alias("sought"))
+    rated = train.join(places, "item_id").select("user_id", "place")
+    ahead = F.count(F.when(F.col("place") < F.col("sought"), 1))
+    return sought.join(rated, "user_id").groupBy("user_id", "sought").agg(ahead.alias("ahead")).select(
+        "user_id", (F.col("sought") - F.col("ahead") + 1).alias("rank")
+    )
+
+
+def backtest_top_five(reviews: DataFrame) -> DataFrame:
+    """How often each model's first 1 to 5 recommendations hold the system that a customer took up last.
+
+    That system is hidden from training. Columns: ``top_n, users, popular_hits, item_cf_hits, als_hits``.
+    """
+    dictionary, n_items, _ = recommend.store_ratings(reviews)
+    cells = hide_last_taken_up(reviews, dictionary).persist()
+    train = cells.where(~F.col("hidden")).select("user_id", "item_id", "rating").persist()
+    hidden = cells.where("hidden").select("user_id", "item_id")
+    listed = {
+        "item_cf_hits": recommend.top_items(train, n_items)[0],
+        "als_hits": als.recommend_unrated(als.fit_als(train, rank=ALS_RANK), train, 5),
+    }
+    ranks = {"popular_hits": popularity_ranks(train, hidden)} | {
+        name: top.join(hidden, ["user_id", "item_id"]).select("user_id", "rank") for name, top in listed.items()
+    }
+    scored = hidden.select("user_id")
+    for name, found in ranks.items():
+        scored = scored.join(found.withColumnRenamed("rank", name), "user_id", "left")
+    hits = [
+        F.struct(F.lit(n).alias("top_n"), F.count(F.lit(1)).alias("users"),
+                 *[F.count(F.when(F.col(name) <= n, 1)).alias(name) for name in ranks])
+        for n in range(1, 6)
+    ]
+    return scored.agg(F.array(*hits).alias("hits")).select(F.inline("hits"))
+
+
+def backtest_top_five_job(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest_top_five(tables.review_docs(spark, folder))

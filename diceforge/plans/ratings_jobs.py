@@ -195,6 +195,19 @@ SELECT c.user_id, c.item_id, c.rating FROM cells c
 ANTI JOIN (SELECT user_id, item_id FROM split WHERE split = 'train') t ON c.user_id = t.user_id AND c.item_id = t.item_id"""
 
 
+def holdout_cell_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each held-out cell's value in the full and in the training matrix; a training value above 0 is a leak."""
+    split = entry_split(spark, folder).persist()
+    key = ["user_id", "item_id"]
+    train = split.where(F.col("split") == "train").select(*key, F.col("rating").alias("train_rating"))
+    held = split.where(F.col("split") == "holdout").select(*key, F.col("rating").alias("full_rating"))
+    return held.join(train, key, "left").fillna(0, ["train_rating"])
+
+
+HOLDOUT_CELL_VALUES_SQL = f"""WITH {ENTRY_SPLIT_CTE}
+SELECT user_id, item_id, rating AS full_rating, 0::BIGINT AS train_rating FROM split WHERE split = 'holdout'"""
+
+
 def baseline_predict_job(spark: SparkSession, folder: str) -> DataFrame:
     m, n = shape_of(spark, folder)
     split = entry_split(spark, folder).persist()

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from diceforge.operators import item_cf, ratings
-from diceforge.session import broadcast_bounded
-from diceforge.sources import tables
+from diceforge.plans import store_jobs
+from diceforge.session import broadcast_bounded, cut_lineage, scratch_path
+from diceforge.sources import saved, tables
 
 
 def store_ratings(reviews: DataFrame):
@@ -24,16 +25,68 @@ def store_ratings(reviews: DataFrame):
     return dictionary, n_items, cells
 
 
+def top_items(cells: DataFrame, n_items: int, n: int = 5, size: int = 75) -> tuple[DataFrame, DataFrame]:
+    """Each customer's ``n`` unrated items with the highest item-item prediction, and the neighbourhoods used."""
+    hoods = item_cf.item_neighborhoods(item_cf.item_similarity(cells, n_items), size).persist()
+    return item_cf.top_unrated(item_cf.predict_item_cf(cells, hoods, n_items, size, flag_rated=True), n), hoods
+
+
 def recommend_next_systems(reviews: DataFrame, n: int = 5, size: int = 75) -> DataFrame:
     """Top ``n`` unrated systems per customer by item-item cosine prediction, with labels."""
     dictionary, n_items, cells = store_ratings(reviews)
-    sim = item_cf.item_similarity(cells, n_items)
-    hoods = item_cf.item_neighborhoods(sim, size)
-    preds = item_cf.predict_item_cf(cells, hoods, n_items, size, flag_rated=True)
-    top = item_cf.top_unrated(preds, n)
-    return top.join(broadcast_bounded(dictionary, n_items), "item_id").select(
-        "user_id", "rank", "item_id", "system", "prediction"
+    top, _ = top_items(cells, n_items, n, size)
+    return top.join(dictionary, "item_id").select("user_id", "rank", "item_id", "system", "prediction")
+
+
+def explain_recommendations(reviews: DataFrame, n: int = 5, size: int = 75) -> DataFrame:
+    """The customer's own systems behind each recommendation, with their shares of its prediction.
+
+    Columns: ``user_id, rank, system, because_system, rating, contribution``.
+    """
+    dictionary, n_items, cells = store_ratings(reviews)
+    top, hoods = top_items(cells, n_items, n, size)
+    own = cells.select("user_id", F.col("item_id").alias("neighbor_id"), "rating")
+    reasons = top.join(hoods.select("item_id", "neighbor_id", "sim"), "item_id").join(own, ["user_id", "neighbor_id"])
+    total = F.sum("sim").over(Window.partitionBy("user_id", "item_id"))
+    shares = reasons.withColumn("contribution", F.col("sim") * F.col("rating") / total)
+    because = dictionary.select(F.col("item_id").alias("neighbor_id"), F.col("system").alias("because_system"))
+    return shares.join(dictionary, "item_id").join(because, "neighbor_id").select(
+        "user_id", "rank", "system", "because_system", "rating", "contribution"
+    )
+
+
+def recommended_lists(reviews: DataFrame, dictionary: DataFrame, n_items: int) -> DataFrame:
+    """Each customer's recommended systems in rank order: ``user_id, systems``."""
+    top, _ = top_items(ratings.implicit_ratings(reviews, dictionary).persist(), n_items)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "system")))
+    return top.join(dictionary, "item_id").groupBy("user_id").agg(ranked["system"].alias("systems"))
+
+
+def publish_changes(spark: SparkSession, lists: DataFrame, path: str) -> DataFrame:
+    """Bring the lists published at ``path`` up to date and return those that differ, old beside new.
+
+    Lists that did not change are taken over as they are.
+    """
+    published = saved.read_saved(spark, path)
+    if published is None:
+        published = spark.createDataFrame([], lists.schema)
+    none = F.array().cast("array<string>")
+    both = published.withColumnRenamed("systems", "_old").join(lists, "user_id", "full").select(
+        "user_id", F.coalesce("_old", none).alias("old_systems"), F.coalesce("systems", none).alias("new_systems")
     )
+    both = cut_lineage(both)
+    saved.save(spark, both.where(F.size("new_systems") > 0).select("user_id", F.col("new_systems").alias("systems")), path)
+    return both.where(F.col("old_systems") != F.col("new_systems"))
+
+
+def publish_recommendation_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the lists as of the refresh cutoff, then update them with all reviews."""
+    docs, path = tables.review_docs(spark, folder), scratch_path(spark, "published")
+    before = docs.where(F.col("inserted_at") < F.lit(store_jobs.REFRESH_CUTOFF))
+    dictionary = cut_lineage(store_jobs.extend_dictionary(ratings.system_dictionary(before).persist(), docs))
+    n_items = dictionary.count()
+    publish_changes(spark, recommended_lists(before, dictionary, n_items), path)
+    return publish_changes(spark, recommended_lists(docs, dictionary, n_items), path)
 
 
 def recommendation_coverage(reviews: DataFrame, n: int = 5, size: int = 75) -> DataFrame:
@@ -46,9 +99,7 @@ def recommendation_coverage(reviews: DataFrame, n: int = 5, size: int = 75) -> D
     reach can be read off directly.
     """
     dictionary, n_items, cells = store_ratings(reviews)
-    sim = item_cf.item_similarity(cells, n_items)
-    hoods = item_cf.item_neighborhoods(sim, size)
-    top = item_cf.top_unrated(item_cf.predict_item_cf(cells, hoods, n_items, size, flag_rated=True), n)
+    top, _ = top_items(cells, n_items, n, size)
     per_item = top.groupBy("item_id").agg(
         F.count(F.lit(1)).cast("long").alias("recommended_to"),
         F.count(F.when(F.col("rank") == 1, F.lit(1))).cast("long").alias("first_choice"),
@@ -90,6 +141,10 @@ def recommend_next_systems_job(spark: SparkSession, folder: str) -> DataFrame:
     return recommend_next_systems(tables.review_docs(spark, folder))
 
 
+def explain_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return explain_recommendations(tables.review_docs(spark, folder))
+
+
 def recommendation_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return recommendation_coverage(tables.review_docs(spark, folder))
 

@@ -27,6 +27,7 @@ CASES = [
     (item_cf_jobs.item_neighborhoods_job, item_cf_jobs.ITEM_NEIGHBORHOODS_SQL),
     (item_cf_jobs.item_cf_predict_job, item_cf_jobs.ITEM_CF_PREDICT_SQL),
     (item_cf_jobs.item_cf_user_report_job, item_cf_jobs.ITEM_CF_USER_REPORT_SQL),
+    (ratings_jobs.holdout_cell_values_job, ratings_jobs.HOLDOUT_CELL_VALUES_SQL),
     (item_cf_jobs.evaluate_item_cf_job, item_cf_jobs.EVALUATE_ITEM_CF_SQL),
     (recommend.recommend_next_systems_job, recommend.RECOMMEND_NEXT_SYSTEMS_SQL),
     (recommend.similar_systems_job, recommend.SIMILAR_SYSTEMS_SQL),
