@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +44,7 @@ def _improve(names: list[str], reg: float, sweeps: int):
     return run
 
 
-def fit_observed(cells: DataFrame, k: int = 4, reg: float = 0.1, max_passes: int = 20, tolerance: float = 1e-3,
+def fit_observed(cells: DataFrame, k: int = 4, reg: float = 0.1, max_passes: int = 10, tolerance: float = 1e-3,
                  seed: int = 5, sweeps: int = 20) -> tuple[DataFrame, list[float]]:
     """Fit the objective; returns ``side, id, bias, factors`` rows and the objective after every half-pass.
 
@@ -71,11 +71,13 @@ def fit_observed(cells: DataFrame, k: int = 4, reg: float = 0.1, max_passes: int
         return cut_lineage(current.mapInPandas(_improve(names, reg, sweeps), schema))
 
     history: list[float] = []
+    squares = sum(F.col(name) ** 2 for name in names)
+    penalties = {"item_id": reg * (sides["item_id"].agg(F.sum(squares)).first()[0] or 0.0)}
     for _ in range(max_passes):
         for key, fixed_key in (("user_id", "item_id"), ("item_id", "user_id")):
             sides[key] = improve(key, fixed_key)
-            penalty = sides[fixed_key].agg(F.sum(reg * sum(F.col(name) ** 2 for name in names))).first()[0] or 0.0
-            history.append((sides[key].agg(F.sum(F.col("errors") + F.col("penalty"))).first()[0] or 0.0) + penalty)
+            errors, penalties[key] = (x or 0.0 for x in sides[key].agg(F.sum("errors"), F.sum("penalty")).first())
+            history.append(errors + penalties[key] + penalties[fixed_key])
         if len(history) > 2 and history[-3] - history[-1] <= tolerance * history[-3]:
             break
     factors = F.array(*names[1:]).alias("factors")
