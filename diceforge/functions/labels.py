@@ -21,12 +21,17 @@ from pyspark.sql.types import StringType
 _SPACE_RUNS = re.compile(r"\s+")
 
 
-def normalize_label(label: str | None) -> str | None:
-    """NFKC, ``&amp;`` -> ``&``, white-space runs to one space, trimmed, then case-folded."""
+def clean_spelling(label: str | None) -> str | None:
+    """NFKC, ``&amp;`` -> ``&``, white-space runs to one space, trimmed."""
     if label is None:
         return None
     text = unicodedata.normalize("NFKC", label).replace("&amp;", "&")
-    return _SPACE_RUNS.sub(" ", text).strip().casefold()
+    return _SPACE_RUNS.sub(" ", text).strip()
+
+
+def normalize_label(label: str | None) -> str | None:
+    """:func:`clean_spelling`, then case-folded."""
+    return None if label is None else clean_spelling(label).casefold()
 
 
 @F.pandas_udf(StringType())
@@ -36,3 +41,12 @@ def _label_norm_udf(labels: pd.Series) -> pd.Series:
 
 def label_norm(col) -> Column:
     return _label_norm_udf(F.col(col) if isinstance(col, str) else col)
+
+
+@F.pandas_udf(StringType())
+def _label_spelling_udf(labels: pd.Series) -> pd.Series:
+    return labels.map(clean_spelling)
+
+
+def label_spelling(col) -> Column:
+    return _label_spelling_udf(F.col(col) if isinstance(col, str) else col)
