@@ -111,3 +111,43 @@ def recommend_unrated(model: ALSModel, cells: DataFrame, n: int = 5, score_col:
     order = Window.partitionBy("user_id").orderBy(F.desc(score_col), "item_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
     return ranked.select("user_id", "rank", "item_id", score_col)
+
+
+def _fold_in(reg: float):
+    """Solve one user's factors from packed cells, once with all of them and once without each."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples(index=False)):
+            ratings = np.asarray(row.ratings, dtype=np.float64)
+            items = np.asarray(row.numbers, dtype=np.float64).reshape(len(ratings), -1)
+            gram, target, penalty = items.T @ items, ratings @ items, reg * np.eye(items.shape[1])
+            predicted = items @ np.linalg.solve(gram + len(ratings) * penalty, target)
+            others = np.zeros(len(ratings))
+            for i, (own, rating) in enumerate(zip(items, ratings) if len(ratings) > 1 else ()):
+                left = gram - np.outer(own, own) + (len(ratings) - 1) * penalty
+                others[i] = own @ np.linalg.solve(left, target - rating * own)
+            yield pd.DataFrame({
+                "user_id": row.user_id, "item_id": row.items, "rating": ratings,
+                "prediction": predicted, "prediction_from_others": others,
+            })
+
+    return run
+
+
+def score_cold_cells(model: ALSModel, cold: DataFrame, reg: float = 0.1) -> DataFrame:
+    """Each cell of users unseen in training, predicted from the user's cells with and without itself.
+
+    The item factors stay fixed, and ``reg`` counts once per cell as in the fit. Cells of unseen items
+    are left out; a user without other cells has factors of 0. A user's cells, at most one per item, are
+    solved together.
+    """
+    items = model.itemFactors.select(F.col("id").cast("long").alias("item_id"), "features")
+    packed = cold.join(items, "item_id").groupBy("user_id").agg(
+        F.collect_list(F.struct("item_id", "rating", "features")).alias("cells")
+    )
+    users = packed.select(
+        "user_id", F.col("cells.item_id").alias("items"), F.col("cells.rating").alias("ratings"), F.flatten("cells.features").alias("numbers")
+    )
+    return users.mapInPandas(
+        _fold_in(reg), "user_id long, item_id long, rating double, prediction double, prediction_from_others double"
+    )

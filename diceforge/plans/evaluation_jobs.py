@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from diceforge.functions.hashing import u01
-from diceforge.operators import als, bias, item_cf, metrics
+from diceforge.operators import als, bias, item_cf, metrics, splits
 from diceforge.operators.indexing import ordered_index
 from diceforge.plans import recommend
-from diceforge.plans.nmf_jobs import fit_default
+from diceforge.plans.nmf_jobs import fit_default, score_cold_cells
 from diceforge.plans.ratings_jobs import load_cells, shape_of
 from diceforge.session import scalar
 from diceforge.sources import tables
@@ -59,6 +59,43 @@ def compare_models_same_pairs_job(spark: SparkSession, folder: str) -> DataFrame
     return compare_models(load_cells(spark, folder).persist(), m, n)
 
 
+def compare_models_on_new_users(cells: DataFrame, m: int, n: int, seed: int = 0) -> DataFrame:
+    """The same five models on customers held out whole: ``model, exclude_self, n, rmse``.
+
+    Every held-out rating of an item seen in training is predicted from its customer's ratings: from all of
+    them, or, where ``exclude_self`` is true, from the others. Without such ratings there are no rows.
+    """
+    labelled = splits.user_holdout(cells, 0.8, seed).persist()
+    train = labelled.where(F.col("split") == "train").select("user_id", "item_id", "rating").persist()
+    held = labelled.where(F.col("split") == "holdout").select("user_id", "item_id", "rating").persist()
+    seen = train.select("item_id").distinct()
+    pairs = held.join(seen, "item_id", "left_semi").persist()
+    mu = scalar(bias.global_mean(train).select("mu"))
+    hoods = item_cf.item_neighborhoods(item_cf.item_similarity(train, n), NEIGHBORS).persist()
+    by_nmf = score_cold_cells(fit_default(train, m, n), held).join(seen, "item_id", "left_semi").persist()
+
+    others = "prediction_from_others"
+    scored = {
+        "mean": pairs.withColumns({"prediction": F.lit(mu), others: F.lit(mu)}),
+        "baseline": by_nmf.withColumns({"prediction": F.col("baseline"), others: F.col("baseline_from_others")}),
+        "item_cf": item_cf.predict_pairs(held, hoods, pairs, n, NEIGHBORS),
+        "als": als.score_cold_cells(als.fit_als(train, rank=ALS_RANK), held),
+        "nmf": by_nmf,
+    }
+    rows = None
+    for name, frame in scored.items():
+        both = F.array(*[F.struct(F.lit(own).alias("exclude_self"), F.col(c).cast("double").alias("prediction"))
+                         for own, c in ((False, "prediction"), (True, others))])
+        part = frame.select(F.lit(name).alias("model"), F.col("rating").cast("double").alias("rating"), F.inline(both))
+        rows = part if rows is None else rows.unionByName(part)
+    return metrics.error_summary(rows, by=["model", "exclude_self"]).drop("max_error")
+
+
+def compare_models_users_job(spark: SparkSession, folder: str) -> DataFrame:
+    m, n = shape_of(spark, folder)
+    return compare_models_on_new_users(load_cells(spark, folder).persist(), m, n)
+
+
 def recommendation_overlap(cells: DataFrame, n_items: int) -> DataFrame:
     """Per customer, the five items that ALS and item-item cosine recommend, and how many they share.
 

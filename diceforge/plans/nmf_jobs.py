@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diceforge.functions.hashing import u01, u01_sql
@@ -169,12 +169,26 @@ def nmf_holdout_rmse_job(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.rmse(scored)
 
 
-def predict_cold_users(batch: nmf.BiasedNMFBatch, cold: DataFrame) -> DataFrame:
-    """Score every item for users unseen in training, from their own cells, with the item factors fixed.
+def _cold_sums(batch: nmf.BiasedNMFBatch, cold: DataFrame) -> DataFrame:
+    """What a half-step needs of each user's cells: ``user_id``, the bias ``b``, ``r_sum`` and ``t0``, ``t1``, ..."""
+    return cold.join(_items(batch), "item_id").groupBy("user_id").agg(
+        F.sum(_bias_part(batch)).alias("b"),
+        F.sum("rating").cast("double").alias("r_sum"),
+        *[F.sum(F.col("rating") * F.col(f"h{a}")).alias(f"t{a}") for a in range(batch.k)],
+    )
 
-    Each cold user gets its bias from its cells (divided by n) and one user
-    half-step against the fitted item factors.
-    """
+
+def _bias_part(batch: nmf.BiasedNMFBatch) -> Column:
+    return (F.col("rating") - F.lit(batch.data.mu)) / F.lit(float(batch.n))
+
+
+def _items(batch: nmf.BiasedNMFBatch) -> DataFrame:
+    factors = [F.col(f"f{a}").alias(f"h{a}") for a in range(batch.k)]
+    return broadcast_bounded(batch.item_factors().select("item_id", "b_i", *factors), batch.n)
+
+
+def _cold_factors(batch: nmf.BiasedNMFBatch, b: Column, r_sum: Column, t: list[Column]) -> list[Column]:
+    """A cold user's factors: one user half-step against the fitted item factors, from the user's sums."""
     k, d, st = batch.k, batch.data, batch.states[0]
     l1, l2 = st.cand.l1, st.cand.l2
     n = float(batch.n)
@@ -183,19 +197,43 @@ def predict_cold_users(batch: nmf.BiasedNMFBatch, cold: DataFrame) -> DataFrame:
     mat = nmf.pinv(g)
     s_b = st.sh + n * l1
     v = -(st.sbh + l1 * d.sum_bi)
-    items = broadcast_bounded(batch.item_factors().select("item_id", "b_i", *nmf.fcols(k)), batch.n)
-    cold = cold.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
-    sums = cold.join(items, "item_id").groupBy("user_id").agg(
-        ((F.sum("rating") - F.count(F.lit(1)) * F.lit(d.mu)) / F.lit(n)).alias("b"),
-        F.sum("rating").alias("r_sum"),
-        *[F.sum(F.col("rating") * F.col(f"f{a}")).alias(f"t{a}") for a in range(k)],
-    )
-    a_u = F.lit(-d.mu + l2 * d.P) - F.col("b")
-    rhs = [F.col(f"t{a}") + F.lit(l1) * F.col("r_sum") + F.lit(float(v[a])) + a_u * F.lit(float(s_b[a])) for a in range(k)]
-    w = sums.select("user_id", "b", *[F.greatest(F.lit(0.0), sum(F.lit(float(mat[a][b])) * rhs[b] for b in range(k))).alias(f"w{a}") for a in range(k)])
-    grid = w.crossJoin(items.select("item_id", "b_i", *[F.col(f"f{a}").alias(f"h{a}") for a in range(k)]))
+    a_u = F.lit(-d.mu + l2 * d.P) - b
+    rhs = [t[a] + F.lit(l1) * r_sum + F.lit(float(v[a])) + a_u * F.lit(float(s_b[a])) for a in range(k)]
+    return [F.greatest(F.lit(0.0), sum(F.lit(float(mat[a][c])) * rhs[c] for c in range(k))) for a in range(k)]
+
+
+def predict_cold_users(batch: nmf.BiasedNMFBatch, cold: DataFrame) -> DataFrame:
+    """Score every item for users unseen in training, from their own cells, with the item factors fixed.
+
+    Each cold user gets its bias from its cells (divided by n) and one user
+    half-step against the fitted item factors.
+    """
+    k = batch.k
+    factors = _cold_factors(batch, F.col("b"), F.col("r_sum"), [F.col(f"t{a}") for a in range(k)])
+    users = _cold_sums(batch, cold).select("user_id", "b", *[w.alias(f"w{a}") for a, w in enumerate(factors)])
     dot = sum(F.col(f"w{a}") * F.col(f"h{a}") for a in range(k))
-    return grid.select("user_id", "item_id", (F.lit(d.mu) + F.col("b") + F.col("b_i") + dot).alias("prediction"))
+    return users.crossJoin(_items(batch)).select(
+        "user_id", "item_id", (F.lit(batch.data.mu) + F.col("b") + F.col("b_i") + dot).alias("prediction")
+    )
+
+
+def score_cold_cells(batch: nmf.BiasedNMFBatch, cold: DataFrame) -> DataFrame:
+    """Each cell of users unseen in training, predicted from the user's cells with and without itself.
+
+    Columns: those of ``cold``, then ``prediction, prediction_from_others`` of the factorization, and
+    ``baseline, baseline_from_others`` of its biases alone. A cell is taken out of its user's sums, so the
+    work is one row a cell.
+    """
+    k, own = batch.k, F.col("rating")
+    cells = cold.join(_cold_sums(batch, cold), "user_id").join(_items(batch), "item_id")
+    sums = [F.col("b"), F.col("r_sum"), *[F.col(f"t{a}") for a in range(k)]]
+    parts = [_bias_part(batch), own, *[own * F.col(f"h{a}") for a in range(k)]]
+    columns = []
+    for suffix, (b, r_sum, *t) in (("", sums), ("_from_others", [whole - part for whole, part in zip(sums, parts)])):
+        base = F.lit(batch.data.mu) + b + F.col("b_i")
+        dot = sum(w * F.col(f"h{a}") for a, w in enumerate(_cold_factors(batch, b, r_sum, t)))
+        columns += [(base + dot).alias(f"prediction{suffix}"), base.alias(f"baseline{suffix}")]
+    return cells.select(*cold.columns, *columns)
 
 
 def predict_cold_user_job(spark: SparkSession, folder: str) -> DataFrame:
