@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from diceforge.operators import item_cf, ratings
-from diceforge.plans import store_jobs
+from diceforge.plans import store_jobs, stream_jobs
 from diceforge.session import broadcast_bounded, cut_lineage, scratch_path
 from diceforge.sources import saved, tables
 
@@ -38,6 +38,24 @@ def recommend_next_systems(reviews: DataFrame, n: int = 5, size: int = 75) -> Da
     return top.join(dictionary, "item_id").select("user_id", "rank", "item_id", "system", "prediction")
 
 
+def recommend_event_customers(spark: SparkSession, events_path: str, reviews: DataFrame, work: str, n: int = 5, size: int = 75) -> DataFrame:
+    """Top ``n`` systems for each customer on the review stream, by similarities learned from the stored reviews.
+
+    A customer's streamed reviews and stored ones count together; labels that the store lacks are ignored.
+    Called again with the same ``work`` folder, only new events are read, and the lists saved below it
+    are replaced by a new version.
+    """
+    streamed = stream_jobs.stream_review_counts(spark, events_path, work)
+    dictionary, n_items, cells = store_ratings(reviews)
+    arrived = cut_lineage(streamed.join(dictionary, "system").select("user_id", "item_id", "rating"))
+    known = cells.join(arrived.select("user_id").distinct(), "user_id", "left_semi")
+    history = arrived.unionByName(known).groupBy("user_id", "item_id").agg(F.sum("rating").alias("rating"))
+    hoods = item_cf.item_neighborhoods(item_cf.item_similarity(cells, n_items), size).persist()
+    top = item_cf.top_unrated(item_cf.predict_item_cf(history, hoods, n_items, size, flag_rated=True), n)
+    lists = top.join(dictionary, "item_id").select("user_id", "rank", "item_id", "system", "prediction")
+    return saved.save(spark, lists, f"{work}/recommended").select(lists.columns)
+
+
 def explain_recommendations(reviews: DataFrame, n: int = 5, size: int = 75) -> DataFrame:
     """The customer's own systems behind each recommendation, with their shares of its prediction.
 
@@ -141,6 +159,11 @@ def recommend_next_systems_job(spark: SparkSession, folder: str) -> DataFrame:
     return recommend_next_systems(tables.review_docs(spark, folder))
 
 
+def recommend_event_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    events = tables.table_path(folder, tables.REVIEW_EVENTS)
+    return recommend_event_customers(spark, events, tables.review_docs(spark, folder), scratch_path(spark, "event-customers"))
+
+
 def explain_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
     return explain_recommendations(tables.review_docs(spark, folder))
 
@@ -153,9 +176,8 @@ def similar_systems_job(spark: SparkSession, folder: str) -> DataFrame:
     return similar_systems(tables.review_docs(spark, folder))
 
 
-# Reference SQL (DuckDB) for the flagship: the same cells, cosine, neighbourhoods and ranking.
-RECOMMEND_NEXT_SYSTEMS_SQL = """
-WITH dict AS (
+# Reference SQL (DuckDB): cells, cosine and neighbourhoods of the store, then the ranking of each customer's items.
+HOOD_CTE = """dict AS (
   SELECT system, (row_number() OVER (ORDER BY system) - 1)::BIGINT AS item_id
   FROM (SELECT DISTINCT system FROM review_docs WHERE system IS NOT NULL)
 ),
@@ -177,13 +199,17 @@ hood AS (
   SELECT * FROM (
     SELECT i, j, sim, row_number() OVER (PARTITION BY i ORDER BY round(sim, 12) DESC, j DESC) AS rk FROM sim
   ) WHERE rk <= 75
-),
-pred AS (
+)"""
+
+
+def top_five_sql(history: str) -> str:
+    """The five best unrated systems for the ``user_id, item_id, rating`` rows of ``history``."""
+    return f"""pred AS (
   SELECT c.user_id, h.i AS item_id, sum(h.sim * c.rating) / sum(h.sim) AS prediction
-  FROM cells c JOIN hood h ON c.item_id = h.j GROUP BY ALL
+  FROM {history} c JOIN hood h ON c.item_id = h.j GROUP BY ALL
 ),
 unrated AS (
-  SELECT p.* FROM pred p ANTI JOIN cells c ON p.user_id = c.user_id AND p.item_id = c.item_id
+  SELECT p.* FROM pred p ANTI JOIN {history} c ON p.user_id = c.user_id AND p.item_id = c.item_id
   WHERE p.prediction > 0
 ),
 ranked AS (
@@ -193,8 +219,17 @@ ranked AS (
 )
 SELECT r.user_id, r.rank::INTEGER AS rank, r.item_id, d.system, r.prediction
 FROM ranked r JOIN dict d ON r.item_id = d.item_id
-WHERE r.rank <= 5
-"""
+WHERE r.rank <= 5"""
+
+
+RECOMMEND_NEXT_SYSTEMS_SQL = f"WITH {HOOD_CTE}, {top_five_sql('cells')}"
+
+RECOMMEND_EVENT_CUSTOMERS_SQL = f"""WITH {stream_jobs.EVENT_WINNERS_CTE}, {HOOD_CTE},
+arrived AS (SELECT v.cust_id AS user_id, d.item_id, count(*)::DOUBLE AS rating FROM valid v JOIN dict d ON v.system = d.system GROUP BY ALL),
+history AS (
+  SELECT user_id, item_id, sum(rating) AS rating
+  FROM (FROM arrived UNION ALL FROM cells WHERE user_id IN (SELECT user_id FROM arrived)) GROUP BY ALL
+), {top_five_sql('history')}"""
 
 SIMILAR_SYSTEMS_SQL = """
 WITH dict AS (

@@ -4,9 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from table_checks import duck
+from table_checks import assert_same_rows, duck
 from diceforge.plans import evaluation_jobs, recommend
-from diceforge.sources.tables import REVIEW_DOCS_SCHEMA
+from diceforge.sources import tables
 
 
 def test_reasons_add_up_to_each_prediction(spark, sf_tiny):
@@ -19,6 +19,14 @@ def test_reasons_add_up_to_each_prediction(spark, sf_tiny):
         assert reviewed[r.user_id, r.because_system] == r.rating and (r.user_id, r.system) not in reviewed
 
 
+def test_customers_on_the_stream_get_systems_by_stored_similarities(spark, sf_tiny, tmp_path):
+    events, reviews = f"{sf_tiny}/review_events.parquet", tables.review_docs(spark, sf_tiny)
+    expected = duck(sf_tiny, recommend.RECOMMEND_EVENT_CUSTOMERS_SQL)
+    assert len(expected)
+    for _ in range(2):  # the second run finds no new events and gives the same lists
+        assert_same_rows(recommend.recommend_event_customers(spark, events, reviews, str(tmp_path)).toPandas(), expected)
+
+
 def test_only_changed_lists_are_reported_and_all_are_published(spark, tmp_path):
     lists = lambda rows: spark.createDataFrame(rows, "user_id long, systems array<string>")
     path = str(tmp_path / "published")
@@ -47,7 +55,7 @@ def test_backtest_hides_the_last_system_taken_up(spark):
     """Customers 1 to 3 know A and B; customer 4 took up A, then B, then reviewed A again: B is hidden."""
     day = lambda n: datetime(2020, 1, n)
     rows = [(u, s, d) for u in (1, 2, 3) for s, d in (("A", 1), ("B", 2), ("C", 3))] + [(4, "A", 1), (4, "B", 2), (4, "A", 3), (5, "B", 1)]
-    docs = spark.createDataFrame([(str(i), u, i, s, None, day(d)) for i, (u, s, d) in enumerate(rows)], REVIEW_DOCS_SCHEMA)
+    docs = spark.createDataFrame([(str(i), u, i, s, None, day(d)) for i, (u, s, d) in enumerate(rows)], tables.REVIEW_DOCS_SCHEMA)
     out = evaluation_jobs.backtest_top_five(docs).orderBy("top_n").collect()
     assert [r.top_n for r in out] == [1, 2, 3, 4, 5] and {r.users for r in out} == {4}
     # C is hidden from all who rated it, so no model can know it; B is the only other system for customer 4.
