@@ -15,6 +15,7 @@ from diceforge.functions.hashing import u01
 from diceforge.operators import als, bias, item_cf, metrics, splits
 from diceforge.operators.indexing import ordered_index
 from diceforge.plans import recommend
+from diceforge.plans.item_cf_jobs import NEW_USERS_CTE
 from diceforge.plans.nmf_jobs import fit_default, score_cold_cells
 from diceforge.plans.ratings_jobs import load_cells, shape_of
 from diceforge.session import scalar
@@ -96,6 +97,22 @@ def compare_models_users_job(spark: SparkSession, folder: str) -> DataFrame:
     return compare_models_on_new_users(load_cells(spark, folder).persist(), m, n)
 
 
+# The rows of the models that SQL can state: mean, baseline and item_cf.
+COMPARE_MODELS_USERS_SQL = f"""WITH {NEW_USERS_CTE},
+shape AS (SELECT max(user_id) + 1 AS m, max(item_id) + 1 AS n FROM cells),
+mu AS (SELECT avg(rating) AS mu FROM train),
+b_item AS (SELECT item_id, sum(rating - mu) / any_value(m) AS b_i FROM train, mu, shape GROUP BY item_id),
+b_user AS (SELECT user_id, sum(rating - mu) / any_value(n) AS b_u FROM held, mu, shape GROUP BY user_id),
+pairs AS (SELECT * FROM held JOIN b_item USING (item_id) JOIN b_user USING (user_id), modes, mu, shape),
+scored AS (
+  SELECT 'mean' AS model, exclude_self, rating, mu AS prediction FROM pairs
+  UNION ALL
+  SELECT 'baseline', exclude_self, rating, mu + b_i + b_u - CASE WHEN exclude_self THEN (rating - mu) / n ELSE 0 END FROM pairs
+  UNION ALL
+  SELECT 'item_cf', exclude_self, rating, coalesce(prediction, 0) FROM pairs LEFT JOIN pred USING (exclude_self, user_id, item_id))
+SELECT model, exclude_self, count(*)::BIGINT AS n, sqrt(avg((rating - prediction) ^ 2)) AS rmse FROM scored GROUP BY ALL"""
+
+
 def recommendation_overlap(cells: DataFrame, n_items: int) -> DataFrame:
     """Per customer, the five items that ALS and item-item cosine recommend, and how many they share.
 

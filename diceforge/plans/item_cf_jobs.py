@@ -97,7 +97,8 @@ SELECT c.user_id, c.item_id, c.rating, coalesce(p.prediction, 0.0) AS prediction
 FROM cells c JOIN top t ON c.user_id = t.user_id
 LEFT JOIN pred p ON c.user_id = p.user_id AND c.item_id = p.item_id"""
 
-EVALUATE_ITEM_CF_SQL = f"""WITH {CELLS_CTE},
+# Customers held out whole, and their ratings as predicted from all of them and from the others.
+NEW_USERS_CTE = f"""{CELLS_CTE},
 u AS (SELECT user_id, row_number() OVER (ORDER BY {u01_sql(0, 'user_id')}, user_id) AS rn,
              count(*) OVER () AS total FROM (SELECT DISTINCT user_id FROM cells)),
 train AS (SELECT c.* FROM cells c JOIN u ON c.user_id = u.user_id WHERE u.rn <= floor(0.8 * u.total)),
@@ -112,7 +113,9 @@ hood AS (SELECT * FROM (SELECT i, j, sim, row_number() OVER (PARTITION BY i ORDE
 modes AS (SELECT false AS exclude_self UNION ALL SELECT true),
 pred AS (SELECT m.exclude_self, c.user_id, h.i AS item_id, sum(h.sim * c.rating) / sum(h.sim) AS prediction
          FROM held c JOIN hood h ON c.item_id = h.j, modes m
-         WHERE NOT m.exclude_self OR h.i <> h.j GROUP BY ALL),
+         WHERE NOT m.exclude_self OR h.i <> h.j GROUP BY ALL)"""
+
+EVALUATE_ITEM_CF_SQL = f"""WITH {NEW_USERS_CTE},
 scored AS (SELECT m.exclude_self, c.rating - coalesce(p.prediction, 0.0) AS e
            FROM held c CROSS JOIN modes m
            LEFT JOIN pred p ON p.exclude_self = m.exclude_self AND p.user_id = c.user_id AND p.item_id = c.item_id)

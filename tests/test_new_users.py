@@ -3,10 +3,9 @@
 import numpy as np
 import pytest
 
-from table_checks import duck
+from table_checks import assert_same_rows, duck
 from diceforge.operators import als
 from diceforge.plans import evaluation_jobs, nmf_jobs
-from diceforge.plans.item_cf_jobs import EVALUATE_ITEM_CF_SQL
 
 CELLS = "user_id long, item_id long, rating long"
 
@@ -61,9 +60,8 @@ def test_als_factors_of_new_users_minimize_the_penalized_error(spark, small):
 
 
 def test_models_are_compared_on_the_same_ratings(spark, sf_tiny):
-    out = evaluation_jobs.compare_models_users_job(spark, sf_tiny).toPandas().set_index(["model", "exclude_self"])
+    out = evaluation_jobs.compare_models_users_job(spark, sf_tiny).toPandas()
     assert len(out) == 10 and out["n"].nunique() == 1 and np.isfinite(out["rmse"]).all()
-    assert out.loc[("mean", True), "rmse"] == out.loc[("mean", False), "rmse"]
-    expected = duck(sf_tiny, EVALUATE_ITEM_CF_SQL).set_index("exclude_self")
-    if expected["n"].iloc[0] == out["n"].iloc[0]:  # every held-out item occurs in training
-        assert out.loc[("item_cf", True), "rmse"] == pytest.approx(expected.loc[True, "rmse"])
+    expected = duck(sf_tiny, evaluation_jobs.COMPARE_MODELS_USERS_SQL)
+    assert len(expected) == 6
+    assert_same_rows(out[out["model"].isin(expected["model"])], expected)
