@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from diceforge.session import scratch_path
 from diceforge.sources import tables
-from diceforge.sources.tables import REVIEW_DOCS_SCHEMA
+from diceforge.sources.bucket_store import BucketStore
 from diceforge.streaming import review_events as rev
+from diceforge.streaming import review_versions
 
 
 def resolve_event_copies(spark: SparkSession, events_path: str, work: str, consumers: dict | None = None) -> None:
@@ -52,29 +53,16 @@ COUNT_DELTA_SCHEMA = "user_id long, system string, delta long, batch_id long"
 HOURLY_DELTA_SCHEMA = "system string, window_start_us long, user_id long, delta long, batch_id long"
 
 
-def event_doc_id(event_id) -> F.Column:
-    """The store document id of an event: its id as 24 hex digits."""
-    return F.lpad(F.lower(F.hex(F.col(event_id).cast("long"))), 24, "0")
+def ingest_review_events(spark: SparkSession, events_path: str, store_path: str) -> DataFrame:
+    """Follow the events into the review store at ``store_path``, each distinct event once.
 
-
-def ingest_review_events(spark: SparkSession, events_path: str, store_path: str, work: str) -> DataFrame:
-    """Resolve copies, quarantine invalid events and append each valid event to the store once.
-
-    The store append is keyed on the event's document id, so a rerun (or a
-    restart) adds nothing twice.  Returns the valid events, one row per
-    ``event_id``: ``event_id, cust_id, product_id, system, review, event_time``.
+    A better copy that arrives in a later run corrects the store, and invalid events are set aside (see
+    ``diceforge.streaming.review_versions``). Returns the valid events:
+    ``event_id, cust_id, product_id, system, review, event_time``.
     """
-    resolve_event_copies(spark, events_path, work)
-    winners = rev.current_winners(rev.read_change_log(spark, work)).where(F.col("valid"))
-    events = winners.select("event_id", "cust_id", "product_id", "system", "review", "event_time")
-    store = spark.read.schema(REVIEW_DOCS_SCHEMA).parquet(store_path)
-    fresh = (
-        events.withColumn("doc_id", event_doc_id("event_id"))
-        .join(store.select("doc_id"), "doc_id", "left_anti")
-        .select("doc_id", "cust_id", "product_id", "system", "review", F.current_timestamp().alias("inserted_at"))
-    )
-    fresh.write.mode("append").parquet(store_path)
-    return events
+    store = BucketStore(spark, store_path)
+    review_versions.follow_events(store, events_path, f"{store_path}/checkpoint")
+    return review_versions.valid_events(store)
 
 
 # ---------------------------------------------------------------- jobs over a table folder
@@ -91,11 +79,8 @@ def stream_system_activity_hourly_job(spark: SparkSession, folder: str) -> DataF
 
 
 def ingest_review_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest into a new, empty review store in the scratch space."""
-    work = scratch_path(spark, "ingest-events")
-    store = f"{work}/store"
-    spark.createDataFrame([], REVIEW_DOCS_SCHEMA).write.parquet(store)
-    return ingest_review_events(spark, tables.table_path(folder, tables.REVIEW_EVENTS), store, work)
+    """Ingest into a new review store in the scratch space."""
+    return ingest_review_events(spark, tables.table_path(folder, tables.REVIEW_EVENTS), scratch_path(spark, "ingest-events"))
 
 
 # Reference SQL (DuckDB): copies resolved by earliest arrival, then validity on the winning payload.

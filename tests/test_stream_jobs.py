@@ -6,6 +6,8 @@ import pytest
 from table_checks import assert_same_rows, data_dir, duck
 from diceforge.plans import stream_jobs
 from diceforge.session import scratch_path
+from diceforge.sources.bucket_store import BucketStore
+from diceforge.streaming import review_versions
 
 CASES = [
     (stream_jobs.stream_review_counts, stream_jobs.STREAM_REVIEW_COUNTS_SQL),
@@ -36,17 +38,24 @@ def test_stream_jobs_match_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(actual, duck(odd_dir, sql))
 
 
-def test_ingest_matches_sql_and_appends_once(spark, odd_dir):
-    work = scratch_path(spark, "t-ingest")
-    store = f"{work}/store"
-    spark.createDataFrame([], stream_jobs.REVIEW_DOCS_SCHEMA).write.parquet(store)
-    events_path = f"{odd_dir}/review_events.parquet"
-    actual = stream_jobs.ingest_review_events(spark, events_path, store, work).toPandas()
-    assert_same_rows(actual, duck(odd_dir, stream_jobs.INGEST_REVIEW_EVENTS_SQL))
-    stored = spark.read.parquet(store).count()
-    assert stored == len(actual)
-    stream_jobs.ingest_review_events(spark, events_path, store, work)
-    assert spark.read.parquet(store).count() == stored
+def test_ingest_over_two_runs_with_late_better_and_invalid_copies(spark, odd_dir, tmp_path):
+    """The store holds each distinct valid event once, corrected by copies of the second run."""
+    _split_events(odd_dir, str(tmp_path))
+    staged = tmp_path / "stream"
+    staged.mkdir()
+    path = scratch_path(spark, "t-ingest")
+    for part in ("part-0.parquet", "part-1.parquet"):
+        (tmp_path / part).rename(staged / part)
+        actual = stream_jobs.ingest_review_events(spark, str(staged), path)
+    expected = duck(odd_dir, stream_jobs.INGEST_REVIEW_EVENTS_SQL)
+    assert_same_rows(actual.toPandas(), expected)
+    store = BucketStore(spark, path)
+    stored = store.read("versions", review_versions.VERSIONS_SCHEMA).filter("system IS NOT NULL")
+    assert sorted(row.event_id for row in stored.collect()) == sorted(expected["event_id"])
+    invalid = {row.event_id for row in review_versions.quarantined_events(store).collect()}
+    assert invalid and invalid.isdisjoint(expected["event_id"])
+    again = stream_jobs.ingest_review_events(spark, str(staged), path)
+    assert again.count() == len(expected) and store.places() == BucketStore(spark, path).places()
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=["counts", "hourly"])
