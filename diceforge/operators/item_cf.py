@@ -29,6 +29,7 @@ from diceforge.session import broadcast_bounded, scalar
 
 GRAM_SCHEMA = "item_id long, neighbor_id long, dot double"
 TILE_WIDTH = 512
+MIN_TASKS_PER_TILE_PAIR = 4  # so that the users of two popular tiles do not all meet in one task
 
 
 def _tile_products(width: int):
@@ -65,8 +66,12 @@ def _tile_products(width: int):
     return run
 
 
-def item_gram(cells: DataFrame, tile_width: int = TILE_WIDTH) -> DataFrame:
-    """Upper triangle (diagonal included) of the item Gram matrix: ``item_id <= neighbor_id``."""
+def item_gram(cells: DataFrame, tile_width: int = TILE_WIDTH, n_items: int | None = None) -> DataFrame:
+    """Upper triangle (diagonal included) of the item Gram matrix: ``item_id <= neighbor_id``.
+
+    Where the catalogue (``n_items``) takes several tiles, each pair of tiles goes to a few tasks, and each task adds up
+    a few pairs of tiles. So the partial sums do not multiply with the number of tasks.
+    """
     partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
     cell = F.struct(
         (F.col("item_id") % tile_width).cast("int").alias("column"), F.col("rating").cast("double").alias("rating")
@@ -79,12 +84,18 @@ def item_gram(cells: DataFrame, tile_width: int = TILE_WIDTH) -> DataFrame:
         .agg(F.collect_list(F.struct("tile", "cells")).alias("tiles"))
     )
     tile_pairs = (
-        per_user.select("tiles", F.explode("tiles").alias("one"))
-        .select("one", F.explode("tiles").alias("other"))
+        per_user.select("user_id", "tiles", F.explode("tiles").alias("one"))
+        .select("user_id", "one", F.explode("tiles").alias("other"))
         .where("one.tile <= other.tile")
-        .select("one.tile", "one.cells", F.col("other.tile").alias("other_tile"), F.col("other.cells").alias("other_cells"))
-        .sortWithinPartitions("tile", "other_tile")
+        .select(
+            "one.tile", "one.cells", F.col("other.tile").alias("other_tile"), F.col("other.cells").alias("other_cells"), "user_id"
+        )
     )
+    tiles = math.ceil((n_items or 0) / tile_width)
+    if tiles > 1:
+        groups = max(MIN_TASKS_PER_TILE_PAIR, partitions // (tiles * (tiles + 1) // 2))
+        tile_pairs = tile_pairs.repartition(partitions, "tile", "other_tile", F.pmod(F.xxhash64("user_id"), F.lit(groups)))
+    tile_pairs = tile_pairs.drop("user_id").sortWithinPartitions("tile", "other_tile")
     partials = tile_pairs.mapInArrow(_tile_products(tile_width), GRAM_SCHEMA)
     return partials.groupBy("item_id", "neighbor_id").agg(F.sum("dot").alias("dot"))
 
@@ -94,25 +105,31 @@ def item_similarity(cells: DataFrame, n_items: int | None = None) -> DataFrame:
 
     Columns: ``item_id long, neighbor_id long, sim double``.
     """
-    gram = item_gram(cells).where(F.col("dot") > 0).persist()
-    norms = gram.where(F.col("item_id") == F.col("neighbor_id")).select(
+    products = item_gram(cells, n_items=n_items).where(F.col("dot") > 0).persist()
+    return cosine_from_products(products, n_items).drop("dot")
+
+
+def cosine_from_products(products: DataFrame, n_items: int | None = None) -> DataFrame:
+    """Add ``sim`` to the sums of products ``dot`` of :func:`item_gram`, and give each pair in both orders.
+
+    Other columns are kept. ``products`` is read three times, so it should be stored or persisted.
+    """
+    norms = products.where(F.col("item_id") == F.col("neighbor_id")).select(
         F.col("item_id").alias("_i"), F.sqrt("dot").alias("_norm")
     )
+    cosine = F.least(F.lit(1.0), F.col("dot") / (F.col("_ni") * F.col("_norm")))  # rounding may pass 1
     upper = (
-        gram.join(broadcast_bounded(norms, n_items), gram.item_id == F.col("_i"))
+        products.where(F.col("dot") > 0)
+        .join(broadcast_bounded(norms, n_items), F.col("item_id") == F.col("_i"))
         .drop("_i")
         .withColumnRenamed("_norm", "_ni")
         .join(broadcast_bounded(norms, n_items), F.col("neighbor_id") == F.col("_i"))
-        .select(
-            "item_id",
-            "neighbor_id",
-            F.when(F.col("item_id") == F.col("neighbor_id"), F.lit(1.0))
-            .otherwise(F.least(F.lit(1.0), F.col("dot") / (F.col("_ni") * F.col("_norm"))))  # rounding may pass 1
-            .alias("sim"),
-        )
+        .withColumn("sim", F.when(F.col("item_id") == F.col("neighbor_id"), F.lit(1.0)).otherwise(cosine))
+        .select(*products.columns, "sim")
     )
+    swapped = {"item_id": "neighbor_id", "neighbor_id": "item_id"}
     mirrored = upper.where(F.col("item_id") != F.col("neighbor_id")).select(
-        F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("neighbor_id"), "sim"
+        *[F.col(swapped.get(name, name)).alias(name) for name in upper.columns]
     )
     return upper.unionByName(mirrored)
 
@@ -241,7 +258,7 @@ def approx_item_similarity(cells: DataFrame, threshold: float = 0.05, seed: int
         .where(u01(seed, "user_id", "item_id") < F.least(F.lit(1.0), F.lit(root) / F.col("_norm")))
         .select("user_id", "item_id", (F.col("rating") / F.least(F.lit(root), F.col("_norm"))).alias("rating"))
     )
-    upper = item_gram(sampled).where(F.col("item_id") != F.col("neighbor_id"))
+    upper = item_gram(sampled, n_items=n_items).where(F.col("item_id") != F.col("neighbor_id"))
     est = upper.select("item_id", "neighbor_id", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("dot"))).alias("sim"))
     mirrored = est.select(F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("neighbor_id"), "sim")
     return est.unionByName(mirrored)
