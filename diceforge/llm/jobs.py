@@ -73,11 +73,10 @@ def encode_documents(docs: DataFrame) -> DataFrame:
 
 def score_language_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """The log-probability of every document under a model learned from six sevenths of them."""
-    docs = read(spark, folder, "documents")
-    model = language_model.fit_language_model(docs.filter(~held_out(7, 2)))
-    return language_model.score_texts(docs, model).select(
+    scored, corpus = language_model.score_texts(read(spark, folder, "documents"), ~held_out(7, 2))
+    return scored.select(
         "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+        F.lit(corpus.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
 
 

@@ -1,21 +1,21 @@
-"""A word n-gram language model, run as a weighted backoff automaton.
+"""A word-pair language model of a whole corpus, run as a weighted backoff automaton.
 
-Learning counts every word of the corpus, and then, order by order, the n-grams made of parts that are
-frequent themselves. Frequent n-grams become arcs between states; a state that lacks an arc for a
-word fails over to the state of its longest proper suffix, at the price of its backoff weight. One
-pass from left to right carries the state through a text and adds up log-probabilities.
+The automaton has a state for every word, the word read last, and one for no history. Every pair of words that
+the corpus holds is an arc from the first word's state; a word that never followed fails over to the state of no
+history, at the price of the state's backoff weight. One pass from left to right adds up log-probabilities.
 
-The automaton holds words and n-grams above a share of all tokens, so its size has a bound whatever
-the corpus: at most ``1 / share`` of each order. Probabilities of rarer words stay in a table of word
-counts, which a join brings to the texts.
+No pair is too rare for the model, so it may be larger than any machine. Texts are therefore dealt into blocks.
+Each block asks once for the counts of the words and pairs that it holds. Requests meet by hash, together with
+the counts that the learning texts among the blocks contribute; answers go back, and each block builds its part of
+the automaton and runs its texts through it. Words and pairs are known by hashes of 64 bits.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,257 +23,212 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diceforge.session import scratch_path
+PRIOR = 2.0  # how many words' worth of evidence the single-word probabilities are, in every state
+END = b" "  # the token that ends every text; no word has a space
 
-END = 0  # the number of the token that ends every text
-DISCOUNT = 0.5  # taken from the count of every arc, for the words that have none
 
+class Keys(dict):
+    """Hashes of words, remembered while there is room."""
 
-def word_key(word: bytes) -> int:
-    """63 bits that stand for a word in the table of counts."""
-    return xxhash.xxh64_intdigest(word) >> 1
+    LIMIT = 1_000_000
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.LIMIT:
+            self.clear()
+        key = self[word] = xxhash.xxh64_intdigest(word)
+        return key
 
-class Numbers(dict):
-    """Words of a text to numbers: frequent words from 1 on, others to ``~word_key``, below 0."""
 
-    LIMIT = 2_000_000  # words kept in memory
+def tokens_of(text: bytes | None) -> list[bytes]:
+    return [*(text or b"").lower().split(), END]
 
-    def __init__(self, frequent: dict[int, int]):
-        super().__init__()
-        self.frequent = frequent
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        key = word_key(word)
-        number = self[word] = self.frequent.get(key, ~key)
-        return number
+@dataclass(frozen=True)
+class Totals:
+    """Facts about all learning tokens: how many, how many distinct, and how many of these occur once."""
+
+    tokens: int
+    types: int
+    once: int
 
-    def of(self, text: bytes | None) -> list[int]:
-        return [self[word] for word in (text or b"").lower().split()] + [END]
+    @property
+    def unseen(self) -> float:
+        """Probability of a word that the corpus lacks; all such words share it."""
+        return (self.once + 1) / (self.tokens + 2)
 
+    def word_log(self, count: np.ndarray) -> np.ndarray:
+        """Log10 probability of words, whatever comes before them."""
+        seen = np.maximum(count, 1) / max(self.tokens, 1) * (1 - self.unseen)
+        return np.log10(np.where(count > 0, seen, self.unseen))
 
-@dataclass
+    def add_one(self, count: np.ndarray) -> np.ndarray:
+        """The plain estimate that the model is compared with."""
+        return np.log10((count + 1) / (self.tokens + self.types + 1))
+
+
+@dataclass(frozen=True)
 class Automaton:
-    """States are n-grams of frequent words, state 0 the empty one.
+    """The states and arcs that a block of texts needs.
 
-    ``arcs`` maps (state, word) to the next state and log10 probability, ``fail`` and ``weight`` give
-    each state's next shorter state and the log10 weight of going there.
+    ``word_log``: log10 probability of each word without history. ``arc_log``: that of each pair, where the corpus has the
+    pair, otherwise not a number. ``backoff``: log10 weight of leaving each word's state without an arc.
     """
 
-    arcs: dict[tuple[int, int], tuple[int, float]]
-    fail: list[int]
-    weight: list[float]
-
-    def run(self, tokens: list[int]) -> float:
-        """Log10 probability of the tokens, less the word probability of the rare ones."""
-        arcs, fail, weight = self.arcs, self.fail, self.weight
-        state, total = 0, 0.0
-        for token in tokens:
-            if token < 0:
-                while state:
-                    total += weight[state]
-                    state = fail[state]
-                continue
-            while (arc := arcs.get((state, token))) is None:
-                total += weight[state]
-                state = fail[state]
-            state = arc[0]
-            total += arc[1]
-        return total
-
-
-def build_automaton(words: list[float], ngrams: dict[tuple[int, ...], int], word_counts: list[int]) -> Automaton:
-    """``words``: probability of each frequent word; ``ngrams``: counts of the frequent n-grams.
-
-    An n-gram's arc has its discounted relative frequency. What that leaves free goes to the words
-    without an arc, in proportion to their probability in the next shorter state.
-    """
-    after = defaultdict(list)
-    for gram in ngrams:
-        after[gram[:-1]].append(gram[-1])
-    contexts = sorted(after, key=lambda c: (len(c), c))
-    states = {(): 0} | {context: i for i, context in enumerate(contexts, 1)}
-    count = lambda gram: word_counts[gram[0]] if len(gram) == 1 else ngrams[gram]
-
-    def longest_state(gram: tuple[int, ...]) -> int:
-        while gram not in states:
-            gram = gram[1:]
-        return states[gram]
-
-    arcs = {(0, word): (longest_state((word,)), math.log10(p)) for word, p in enumerate(words) if p}
-    machine = Automaton(arcs, [0] * len(states), [0.0] * len(states))
-    for context in contexts:  # shorter contexts first, as their probabilities are needed
-        state = states[context]
-        fail = machine.fail[state] = longest_state(context[1:])
-        taken = covered = 0.0
-        for word in after[context]:
-            lower, at = 0.0, fail
-            while (arc := arcs.get((at, word))) is None:
-                lower, at = lower + machine.weight[at], machine.fail[at]
-            covered += 10 ** (lower + arc[1])
-            p = (ngrams[*context, word] - DISCOUNT) / count(context)
-            taken += p
-            arcs[state, word] = longest_state((*context, word)), math.log10(p)
-        machine.weight[state] = math.log10(max(1 - taken, 1e-12) / max(1 - covered, 1e-12))
-    return machine
-
-
-@dataclass
-class LanguageModel:
-    """``counts``: table (``key``, ``c``) of all training words; ``frequent``: word keys to numbers."""
-
-    counts: DataFrame = field(repr=False)
-    n_tokens: int
-    n_types: int
-    unseen: float
-    frequent: dict[int, int]
-    frequent_counts: list[int]
-    automaton: Automaton
-
-    def word_probability(self, c: Column) -> Column:
-        """Probability of a word seen ``c`` times; all unseen words share that of 0."""
-        return F.when(c > 0, c / self.n_tokens * (1 - self.unseen)).otherwise(self.unseen)
-
-    def add_one(self, c: Column) -> Column:
-        """The plain estimate that the model is compared with."""
-        return F.log10((c + 1) / (self.n_tokens + self.n_types + 1))
+    word_log: np.ndarray
+    arc_log: np.ndarray
+    backoff: np.ndarray
 
+    @classmethod
+    def build(cls, totals: Totals, words: np.ndarray, pairs: np.ndarray, first: np.ndarray, second: np.ndarray) -> Automaton:
+        """From the counts of words and pairs, and the words of each pair.
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: Counter = Counter()
-    ends = 0
+        In a word's state, the counts of its followers are joined by ``PRIOR`` words spread as without history, so the
+        probabilities of all words add up to 1 in every state.
+        """
+        word_log = totals.word_log(words)
+        arcs = (pairs + PRIOR * 10 ** word_log[second]) / (words[first] + PRIOR)
+        return cls(word_log, np.log10(np.where(pairs > 0, arcs, np.nan)), np.log10(PRIOR / (words + PRIOR)))
 
-    def flushed() -> pa.RecordBatch:
-        keys = np.fromiter(map(word_key, seen), np.int64, len(seen))
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(list(seen.values()), pa.int64())], ["key", "c"])
+    def run(self, states: np.ndarray, words: np.ndarray, arcs: np.ndarray) -> np.ndarray:
+        """Log10 probability of every step: from a state, by an arc if there is one, or else through the failure arc."""
+        step = self.arc_log[arcs]
+        return np.where(np.isnan(step), self.backoff[states] + self.word_log[words], step)
 
-    for batch in batches:
-        for text in batch.column(0).to_pylist():
-            seen.update((text or b"").lower().split())
-            ends += 1
-        if len(seen) > Numbers.LIMIT:
-            yield flushed()
-            seen.clear()
-    yield flushed()
-    yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int64()), pa.array([ends], pa.int64())], ["key", "c"])
 
+@dataclass(frozen=True)
+class Block:
+    """Texts in one row of tokens, with the distinct words and pairs among them, by ascending hash."""
 
-def _count_ngrams(order: int, frequent: dict[int, int], parts: set[tuple[int, ...]]):
-    """Count n-grams both of whose (n-1)-grams are in ``parts``; for pairs, of whose words are."""
+    lengths: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+    token: np.ndarray  # of each token its place in ``words``
+    state: np.ndarray  # the same for the token before it; a text starts after an end
+    arc: np.ndarray  # the place of both in ``pairs``
+
+    @classmethod
+    def read(cls, texts: list[bytes | None]) -> Block:
+        keys, lengths, hashes = Keys(), [], []
+        for text in texts:
+            tokens = tokens_of(text)
+            lengths.append(len(tokens))
+            hashes.append(np.fromiter(map(keys.__getitem__, tokens), np.uint64, len(tokens)))
+        token_keys = np.concatenate(hashes)
+        words, token = np.unique(token_keys, return_inverse=True)
+        before = np.roll(token_keys, 1)  # the block's last token is an end
+        pairs, arc = np.unique(_pair_keys(before, token_keys), return_inverse=True)
+        return cls(np.array(lengths), words, pairs, token, np.roll(token, 1), arc)
+
+    @property
+    def keys(self) -> np.ndarray:
+        return np.concatenate([self.words, self.pairs])
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def corpus_totals(docs: DataFrame, text_col: str = "text") -> Totals:
+    """Count the words of all texts; null texts count as empty."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, seen = Numbers(frequent), Counter()
+        seen, keys = Counter(), Keys()
+
+        def flushed() -> pa.RecordBatch:
+            words = np.fromiter((keys[word] for word in seen), np.uint64, len(seen)).view(np.int64)
+            batch = pa.RecordBatch.from_arrays([pa.array(words), pa.array(list(seen.values()), pa.int64())], ["key", "c"])
+            seen.clear()
+            return batch
+
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                tokens = numbers.of(text)
-                if order == 2:
-                    seen.update((a, b) for a, b in zip(tokens, tokens[1:]) if a > 0 and b >= 0)
-                else:
-                    grams = list(zip(*(tokens[i:] for i in range(order - 1))))
-                    seen.update((*a, b[-1]) for a, b in zip(grams, grams[1:]) if a in parts and b in parts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([list(g) for g in seen], pa.list_(pa.int32())), pa.array(list(seen.values()), pa.int64())], ["gram", "c"]
+                seen.update(tokens_of(text))
+                if len(seen) > Keys.LIMIT:
+                    yield flushed()
+        yield flushed()
+
+    words = docs.select(F.col(text_col).cast("binary")).mapInArrow(count, "key long, c long").groupBy("key").agg(F.sum("c").alias("c"))
+    return Totals(*words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") == 1)).first())
+
+
+def _requests(parts: int):
+    """One row for each part of the hashes: which of a block's words and pairs lie in it, and their learning counts."""
+
+    def of_block(block: pa.Table) -> pa.Table:
+        read = Block.read(block.column("text").to_pylist())
+        learns = np.repeat(block.column("learns").to_numpy(), read.lengths)
+        counts = np.concatenate([
+            np.bincount(read.token, learns, len(read.words)), np.bincount(read.arc, learns, len(read.pairs))
+        ]).astype(np.int32)
+        part = (read.keys % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        ends = np.cumsum(np.bincount(part, minlength=parts))
+        present = np.flatnonzero(np.diff(ends, prepend=0))
+        pieces = lambda values: [piece.tobytes() for piece in np.split(values[order], ends[:-1]) if len(piece)]
+        number = block.column("block")[0].as_py()
+        return pa.table({
+            "part": pa.array(present, pa.int32()), "block": pa.array([number] * len(present), pa.int32()),
+            "keys": pa.array(pieces(read.keys), pa.binary()), "counts": pa.array(pieces(counts), pa.binary()),
+        })
+
+    return of_block
+
+
+def _answers(part: pa.Table) -> pa.Table:
+    """Each block's words and pairs of one part of the hashes, counted over all blocks."""
+    keys = [np.frombuffer(k, np.uint64) for k in part.column("keys").to_pylist()]
+    counts = np.concatenate([np.frombuffer(c, np.int32) for c in part.column("counts").to_pylist()])
+    _, which = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(which, counts).astype(np.int64)[which]
+    answers = [piece.tobytes() for piece in np.split(totals, np.cumsum([len(k) for k in keys])[:-1])]
+    return part.select(["block", "part"]).append_column("totals", pa.array(answers, pa.binary()))
+
+
+def _score(parts: int, totals: Totals):
+    def of_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        read = Block.read(block.column("text").to_pylist())
+        part = read.keys % np.uint64(parts)
+        counts = np.empty(len(part), np.int64)
+        answers = answers.sort_by("part").column("totals").to_pylist()
+        counts[np.argsort(part, kind="stable")] = np.frombuffer(b"".join(answers), np.int64)
+        words, pairs = np.split(counts, [len(read.words)])
+        first, second = np.empty((2, len(pairs)), np.int64)
+        first[read.arc], second[read.arc] = read.state, read.token
+        steps = Automaton.build(totals, words, pairs, first, second).run(read.state, read.token, read.arc)
+        starts = np.cumsum(read.lengths) - read.lengths
+        per_text = lambda values: np.add.reduceat(values, starts)
+        known = per_text((words > 0)[read.token].astype(np.int64))
+        return pa.Table.from_arrays(
+            [block.column("id"), pa.array(read.lengths), pa.array(known), pa.array(per_text(totals.add_one(words)[read.token])), pa.array(per_text(steps))],
+            ["id", "n_tokens", "n_known", "base_score", "score"],
         )
 
-    return count
+    return of_block
 
 
-def fit_language_model(
-    docs: DataFrame, text_col: str = "text", order: int = 3, word_share: float = 1e-6, ngram_share: float = 5e-5
-) -> LanguageModel:
-    """Count all of ``docs`` and build the model.
+def score_texts(
+    docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 12 << 20
+) -> tuple[DataFrame, Totals]:
+    """Learn from the rows for which ``learns`` holds, and score every row's whole text.
 
-    Words with at least ``word_share`` of all tokens, and longer n-grams with at least ``ngram_share``,
-    enter the automaton. Null texts count as empty: they teach only that texts end.
-    """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(text_col).cast("binary"))
-    path = scratch_path(spark, "word-counts")
-    texts.mapInArrow(_count_words, "key long, c long").groupBy("key").agg(F.sum("c").alias("c")).write.parquet(path)
-    table = spark.read.parquet(path)
-    counts = table.filter("key >= 0")
-    n_words, n_types, once = counts.agg(
-        F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") == 1)
-    ).first()
-    n_docs = table.filter("key < 0").agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
-    n_tokens = n_words + n_docs
-    top = counts.filter(F.col("c") >= max(1, word_share * n_tokens)).orderBy(F.desc("c"), "key").toPandas()
-    frequent = {key: number for number, key in enumerate(top["key"].tolist(), 1)}
-    word_counts = [n_docs, *top["c"].tolist()]
-    unseen = (once + 1) / (n_tokens + 2)
-
-    least = max(2, ngram_share * n_tokens)
-    usable = {key: number for key, number in frequent.items() if word_counts[number] >= least}
-    ngrams: dict[tuple[int, ...], int] = {}
-    longest: set[tuple[int, ...]] = set()
-    for n in range(2, order + 1):
-        found = texts.mapInArrow(_count_ngrams(n, usable, longest), "gram array<int>, c long").groupBy("gram").agg(F.sum("c").alias("c"))
-        rows = found.filter(F.col("c") >= least).collect()
-        longest = {tuple(row.gram) for row in rows}
-        ngrams |= {tuple(row.gram): row.c for row in rows}
-        if not rows:
-            break
-    chances = [c / max(1, n_tokens) * (1 - unseen) for c in word_counts]
-    automaton = build_automaton(chances if n_docs else [unseen], ngrams, word_counts)
-    return LanguageModel(counts, n_tokens, n_types + bool(n_docs), unseen, frequent, word_counts, automaton)
-
-
-def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every row's whole text; null texts count as empty, repeated rows are scored each.
-
-    Returns ``id_col``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
-    ``base_score`` (add-one word probabilities) and ``score`` (the model's log10 probability).
+    Null texts count as empty: they teach only that texts end. Repeated rows count and are scored each. To score new
+    texts under a corpus, add them to it as rows that do not learn. Returns the corpus totals and a row per row of
+    ``docs``: ``id_col``, ``n_tokens`` (words and one end), ``n_known`` (tokens that the corpus has), ``base_score`` (add-one
+    word probabilities) and ``score`` (the model's log10 probability). A task holds about ``block_bytes`` of text.
     """
-    frequent, machine = docs.sparkSession.sparkContext.broadcast(model.frequent), docs.sparkSession.sparkContext.broadcast(model.automaton)
-    plain = np.log10((np.array(model.frequent_counts) + 1) / (model.n_tokens + model.n_types + 1))
-    end_known = int(model.frequent_counts[END] > 0)
-
-    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, automaton = Numbers(frequent.value), machine.value
-        for batch in batches:
-            rare, times, sizes, facts = [], [], [], []
-            for text in batch.column("text").to_pylist():
-                tokens = numbers.of(text)
-                array = np.array(tokens)
-                known = array[array >= 0]
-                keys, n = np.unique(~array[array < 0], return_counts=True)
-                rare += [[len(tokens)], keys]  # the first row of a text has no word of its own, but its facts
-                times += [[0], n]
-                sizes.append(len(keys))
-                facts.append((len(tokens), len(known) - 1 + end_known, plain[known].sum(), automaton.run(tokens)))
-            heads = np.cumsum([0, *(s + 1 for s in sizes[:-1])]) if sizes else np.empty(0, int)
-            row = np.repeat(np.arange(len(sizes)), np.array(sizes, int) + 1)
-            place = np.full(len(row), -1)
-            place[heads] = np.arange(len(sizes))
-            take = pa.array(place, mask=place < 0)
-            columns = [pa.array(x, t) for x, t in zip(zip(*facts), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))] if facts else []
-            if not columns:
-                continue
-            whole = pa.StructArray.from_arrays([batch.column("id"), *columns], ["id", "n_tokens", "n_known", "plain", "path"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(pa.array(row)), pa.array(np.concatenate(rare).astype(np.int64)),
-                 pa.array(np.concatenate(times).astype(np.int64)), whole.take(take)],
-                ["row", "key", "times", "text"],
-            )
-
-    id_type = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    words = rows.mapInArrow(
-        traverse, f"row long, key long, times long, text struct<id: {id_type}, n_tokens: long, n_known: long, plain: double, path: double>"
-    )
-    c, times = F.coalesce("c", F.lit(0)), F.col("times")
-    sums = words.join(model.counts, "key", "left").groupBy("row").agg(
-        F.max_by("text", F.col("text").isNotNull()).alias("text"),
-        F.sum(F.when(c > 0, times).otherwise(0)).alias("known"),
-        F.sum(times * model.add_one(c)).alias("plain"),
-        F.sum(times * F.log10(model.word_probability(c))).alias("path"),
+    learns = F.coalesce(learns, F.lit(False))
+    totals = corpus_totals(docs.filter(learns), text_col)
+    size = docs.agg(F.sum(F.octet_length(F.col(text_col)) + 1)).first()[0] or 0
+    blocks = math.ceil(size / block_bytes) or 1
+    texts = docs.select(
+        F.col(id_col).alias("id"), learns.alias("learns"), F.col(text_col).cast("binary").alias("text"),
+        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).cast("int").alias("block"),
     )
-    return sums.select(
-        F.col("text.id").alias(id_col),
-        "text.n_tokens",
-        (F.col("text.n_known") + F.col("known")).alias("n_known"),
-        (F.col("text.plain") + F.col("plain")).alias("base_score"),
-        (F.col("text.path") + F.col("path")).alias("score"),
+    requests = texts.groupBy("block").applyInArrow(_requests(blocks), "part int, block int, keys binary, counts binary")
+    answers = requests.groupBy("part").applyInArrow(_answers, "block int, part int, totals binary")
+    id_type = texts.schema["id"].dataType.simpleString()
+    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score(blocks, totals), f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
     )
+    return scored.withColumnRenamed("id", id_col), totals

@@ -13,6 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from diceforge.sources.saved import read_if_there
+
+
+MAP_SCHEMA = "version int, slot int, shard int"
+
 
 @dataclass(frozen=True)
 class SlotMap:
@@ -54,15 +59,17 @@ class SlotMap:
         return replace(self, version=self.version + 1, shards=tuple(shards))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Add this version to the map table at ``path``; earlier versions stay."""
+        """Add this version to the map table at ``path``; earlier versions stay, and an existing one is an error."""
+        if not read_if_there(spark, path, MAP_SCHEMA).filter(F.col("version") == self.version).isEmpty():
+            raise ValueError(f"version {self.version} of the slot map exists")
         rows = [(self.version, slot, shard) for slot, shard in enumerate(self.shards)]
-        table = spark.createDataFrame(rows, "version int, slot int, shard int")
+        table = spark.createDataFrame(rows, MAP_SCHEMA)
         table.coalesce(1).write.mode("append").partitionBy("version").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> SlotMap:
         """A stored version, by default the latest."""
-        table = spark.read.parquet(path)
+        table = spark.read.schema(MAP_SCHEMA).parquet(path)
         if version is None:
             version = table.agg(F.max("version")).first()[0]
         rows = table.filter(F.col("version") == version).orderBy("slot").collect()
@@ -82,21 +89,30 @@ def record_bytes(text: Column) -> Column:
 def balance(
     docs: DataFrame, path: str, n_shards: int = 16, n_slots: int = 4096, id_col: str = "doc_id", text_col: str = "text"
 ) -> SlotMap:
-    """Measure the slots of ``docs``, move slots between shards and store both map versions at ``path``."""
+    """Measure the slots of ``docs``, move slots between shards and store the map's next version at ``path``.
+
+    The map stored there is edited, so few records change their shard; ``n_slots`` must be that map's. Without one, an even
+    map is stored first.
+    """
+    spark = docs.sparkSession
+    if read_if_there(spark, path, MAP_SCHEMA).isEmpty():
+        SlotMap.even(n_slots, n_shards).save(spark, path)
+    stored = SlotMap.load(spark, path)
+    if len(stored.shards) != n_slots:
+        raise ValueError(f"the stored map has {len(stored.shards)} slots, not {n_slots}")
     slot = slot_column(F.col(id_col), F.col(text_col), n_slots)
     sizes = docs.groupBy(slot.alias("slot")).agg(F.sum(record_bytes(F.col(text_col)))).collect()
     slot_bytes = [0] * n_slots
     for row in sizes:
         slot_bytes[row[0]] = row[1]
-    first = SlotMap.even(n_slots, n_shards)
-    balanced = first.rebalanced(slot_bytes, n_shards)
-    for slot_map in (first, balanced):
-        slot_map.save(docs.sparkSession, path)
+    balanced = stored.rebalanced(slot_bytes, n_shards)
+    balanced.save(spark, path)
     return balanced
 
 
 def with_shard(docs: DataFrame, slot_map: SlotMap, id_col: str = "doc_id", text_col: str = "text", name: str = "shard") -> DataFrame:
-    """``docs`` with its shard in a further column; no shuffle."""
+    """``docs`` with its shard in a further column; no shuffle. A column that already has its name becomes ``given_<name>``."""
+    docs = docs.withColumnRenamed(name, f"given_{name}")
     shards = F.array(*map(F.lit, slot_map.shards))
     return docs.withColumn(name, shards[slot_column(F.col(id_col), F.col(text_col), len(slot_map.shards))])
 

@@ -59,6 +59,15 @@ def fingerprint_column(text: Column, shingle_words: int = 3) -> Column:
     return fingerprints.asNondeterministic()(text.cast("binary"))
 
 
+def fingerprint_text(text: Column, shingle_words: int = 3) -> Column:
+    """The fingerprint as 16 hexadecimal digits."""
+    return _as_text(fingerprint_column(text, shingle_words))
+
+
+def _as_text(fingerprint: Column) -> Column:
+    return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
+
+
 def covering_masks(radius: int) -> list[int]:
     """Bit masks such that any two values within ``radius`` differing bits agree under some mask.
 
@@ -156,5 +165,5 @@ def near_duplicates(
         "print", F.coalesce("smallest", "first").alias("component_id")
     )
     return marked.join(smallest, "print").select(
-        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
+        F.col("id").alias(id_col), _as_text(F.col("print")).alias("fingerprint"), "component_id"
     )

@@ -5,8 +5,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from diceforge.llm.language_model import END, build_automaton, fit_language_model, score_texts
+from diceforge.llm.language_model import PRIOR, score_texts
 
 
 def texts(seed, n):
@@ -18,46 +19,57 @@ def texts(seed, n):
     return [make() for _ in range(n)]
 
 
-def test_probabilities_after_every_state_add_up_to_one():
-    counts = [10, 50, 30, 20, 9]
-    ngrams = {(1, 2): 20, (1, 3): 9, (2, 3): 12, (2, END): 3, (1, 2, 3): 11, (3, 1): 4}
-    words = [0.9 * c / sum(counts) for c in counts]
-    machine = build_automaton(words, ngrams, counts)
-    for history in ([], [1], [2], [1, 2], [2, 3], [4], [3, 1]):
-        before = machine.run(history)
-        seen = sum(10 ** (machine.run([*history, w]) - before) for w in range(5))
-        rare = 0.1 * 10 ** (machine.run([*history, -5]) - before)
-        assert seen + rare == pytest.approx(1)
-    follow = machine.run([1, 2, 3]) - machine.run([1, 2])
-    assert follow == pytest.approx(math.log10(10.5 / 20))
-
-
-def test_scores_match_brute_force_and_beat_single_words(spark):
-    train, new = texts(1, 300), [*texts(2, 60), None, "", " unseen words only ", "c1 " * 50_000]
-    model = fit_language_model(spark.createDataFrame([(t,) for t in train], "text string"), word_share=0.01, ngram_share=0.01)
-    counts = Counter(w for t in train for w in [*t.lower().split(), None])
-    total, kinds = sum(counts.values()), len(counts)
-    assert (model.n_tokens, model.n_types) == (total, kinds)
-    rows = [*enumerate(new), (0, new[0]), (None, new[1])]
-    found = score_texts(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, row int"), model).collect()
+class PlainModel:
+    """The same model with all counts in dictionaries."""
+
+    def __init__(self, corpus):
+        rows = [[None, *(t or "").lower().split(), None] for t in corpus]
+        self.words = Counter(w for row in rows for w in row[1:])
+        self.pairs = Counter(pair for row in rows for pair in zip(row, row[1:]))
+        self.tokens = sum(self.words.values())
+        self.unseen = (sum(c == 1 for c in self.words.values()) + 1) / (self.tokens + 2)
+
+    def word(self, w):
+        return self.words[w] / self.tokens * (1 - self.unseen) if self.words[w] else self.unseen
+
+    def follow(self, before, w):
+        return (self.pairs[before, w] + PRIOR * self.word(w)) / (self.words[before] + PRIOR)
+
+    def score(self, text):
+        row = [None, *(text or "").lower().split(), None]
+        return sum(math.log10(self.follow(*pair)) for pair in zip(row, row[1:]))
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 3000])
+def test_scores_match_a_model_in_dictionaries(spark, block_bytes):
+    train = [*texts(1, 300), None]
+    new = [*texts(2, 60), None, "", " unseen words only ", "c1 " * 50_000]
+    model = PlainModel(train)
+    rows = [(-1, t, True, "x") for t in train] + [(i, t, False, "x") for i, t in enumerate(new)]
+    rows += [(0, new[0], None, "x"), (None, new[1], False, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean, block string").repartition(5)
+    scored, totals = score_texts(docs, F.col("learn"), block_bytes=block_bytes)
+    found = scored.collect()
+    assert len(found) == len(rows) and (totals.tokens, totals.types) == (model.tokens, len(model.words))
     by_id = {r.doc_id: r for r in found}
-    assert len(found) == len(rows)
-    unseen = (sum(c == 1 for c in counts.values()) + 1) / (total + 2)
-    for i, text in rows:
-        tokens = [*(text or "").lower().split(), None]
-        row = by_id[i]
-        assert (row.n_tokens, row.n_known) == (len(tokens), sum(t in counts for t in tokens))
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + kinds + 1)) for t in tokens))
-        if not any(t in counts for t in tokens[:-1]):
-            alone = sum(math.log10(counts[t] / total * (1 - unseen) if t in counts else unseen) for t in tokens)
-            assert row.score == pytest.approx(alone)
-    natural = [r for r in found if r.doc_id is not None and r.doc_id < 60]
+    for i, text in [*enumerate(new), (None, new[1])]:
+        tokens, row = [*(text or "").lower().split(), None], by_id[i]
+        assert (row.n_tokens, row.n_known) == (len(tokens), sum(t in model.words for t in tokens))
+        assert row.base_score == pytest.approx(sum(math.log10((model.words[t] + 1) / (model.tokens + len(model.words) + 1)) for t in tokens))
+        assert row.score == pytest.approx(model.score(text))
+    natural = [r for r in found if r.doc_id is not None and 0 <= r.doc_id < 60]
     assert sum(r.score for r in natural) > 0.9 * sum(r.base_score for r in natural)
 
 
+def test_probabilities_after_every_word_add_up_to_one():
+    model = PlainModel(texts(3, 50))
+    for before in [None, "of", "c1", "never seen"]:
+        assert sum(model.follow(before, w) for w in [*model.words, "new"]) == pytest.approx(1)
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
+    assert score_texts(nothing, F.lit(True))[0].count() == 0
     one = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
-    assert score_texts(nothing, fit_language_model(one)).count() == 0
-    rows = score_texts(one, fit_language_model(nothing)).collect()
+    rows = score_texts(one, F.lit(False))[0].collect()
     assert len(rows) == 2 and all(r.n_known == 0 and math.isfinite(r.score) for r in rows)

@@ -40,3 +40,10 @@ def test_stages_take_odd_and_empty_tables(spark, tmp_path):
             docs = spark.read.parquet(f"{folder}/{name}{i}")
         left = sorted((r.doc_id for r in docs.collect()), key=str)
         assert left == ([1, None] if given else [])
+
+
+def test_texts_that_share_an_id_with_a_copy_stay(spark, tmp_path):
+    a, b = "The cat and the dog sat on the mat.", "Nobody knows why rivers bend to the left in spring."
+    docs = spark.createDataFrame([(3, a), (5, a), (5, b), (5, b), (None, b)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, b), (3, a), (5, b)]

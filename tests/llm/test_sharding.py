@@ -3,6 +3,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
+
 from diceforge.llm.sharding import SlotMap, balance, shard_index, with_shard, write_shards
 
 
@@ -44,8 +46,24 @@ def test_an_edit_moves_few_slots_and_old_versions_stay(spark, tmp_path):
     assert SlotMap.load(spark, str(tmp_path / "map"), first.version) == first
 
 
+def test_balancing_again_edits_the_stored_map(spark, tmp_path):
+    path, docs = str(tmp_path / "map"), frame(spark)
+    first = balance(docs, path, n_shards=4, n_slots=64)
+    more = docs.unionByName(docs.filter("doc_id % 50 = 7").selectExpr("doc_id", "repeat(text, 9) AS text", "shard"))
+    second = balance(more, path, n_shards=4, n_slots=64)
+    third = balance(more, path, n_shards=4, n_slots=64)
+    assert [m.version for m in (first, second, third)] == [1, 2, 3] and third.shards == second.shards
+    assert 0 < sum(a != b for a, b in zip(first.shards, second.shards)) < 20
+    assert SlotMap.load(spark, path) == third and SlotMap.load(spark, path, 1) == first
+    with pytest.raises(ValueError):
+        second.save(spark, path)
+    with pytest.raises(ValueError):
+        balance(docs, path, n_shards=4, n_slots=128)
+
+
 def test_written_shards_hold_all_rows_and_empty_tables_work(spark, tmp_path):
-    docs = frame(spark, 200).drop("shard")
+    docs = frame(spark, 200)
+    assert with_shard(docs, SlotMap.even(64, 4)).columns == ["doc_id", "text", "given_shard", "shard"]
     slot_map = SlotMap.even(64, 4)
     write_shards(docs, slot_map, str(tmp_path / "out"))
     written = Counter(map(tuple, spark.read.parquet(str(tmp_path / "out")).select("shard", "doc_id", "text").collect()))
