@@ -37,13 +37,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id.
 
-    Of rows that repeat both id and text one stays. Apart from that, rows with a null id stay.
+    Where ids repeat, each row counts with its own text: of rows that repeat an id and have one fingerprint one stays.
+    Apart from that, rows with a null id stay.
     """
     groups = cut_lineage(simhash.near_duplicates(docs, shingle_words=3, radius=3))
-    copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = not groups.groupBy("doc_id").count().filter("count > 1").isEmpty()
-    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
+    copies = groups.filter("doc_id != component_id").select("doc_id", "fingerprint").distinct()
+    if groups.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    mark = _name_beside(docs, "fingerprint")
+    marked = docs.withColumn(mark, simhash.fingerprint_text(F.col("text"), shingle_words=3))
+    kept = marked.join(copies.withColumnRenamed("fingerprint", mark), ["doc_id", mark], "left_anti")
+    return kept.dropDuplicates(["doc_id", mark]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
