@@ -155,13 +155,14 @@ def predict_item_cf(
     n_items: int | None = None,
     size: int | None = None,
     flag_rated: bool = False,
+    average: bool = True,
 ) -> DataFrame:
     """Similarity-weighted mean of each user's ratings over each item's neighbourhood.
 
     For user u and item i, S is the set of i's neighbours that u rated;
     ``prediction = sum_S sim * r / sum_S sim``.  Pairs with empty S are 0 and not
     listed.  With ``flag_rated`` a boolean ``rated`` column tells whether u rated i,
-    computed in the same aggregation (no extra join).
+    computed in the same aggregation (no extra join). With ``average=False`` the prediction is ``sum_S sim * r``.
     Columns: ``user_id, item_id, prediction`` (+ ``rated``).
     """
     bound = None if n_items is None or size is None else n_items * size
@@ -187,7 +188,7 @@ def predict_item_cf(
     agg = contributions.groupBy("user_id", "item_id").agg(
         F.sum("_num").alias("_num"), F.sum("_den").alias("_den"), F.max("_rated").alias("rated")
     )
-    out = agg.where(F.col("_den") > 0).withColumn("prediction", F.col("_num") / F.col("_den"))
+    out = agg.where(F.col("_den") > 0).withColumn("prediction", F.col("_num") / F.col("_den") if average else F.col("_num"))
     cols = ["user_id", "item_id", "prediction"] + (["rated"] if flag_rated else [])
     return out.select(*cols)
 
