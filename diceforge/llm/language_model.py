@@ -152,6 +152,15 @@ def corpus_totals(docs: DataFrame, text_col: str = "text") -> Totals:
     return Totals(*words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") == 1)).first())
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second bytes and so on, as small or ascending numbers then compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _requests(parts: int):
     """One row for each part of the hashes: which of a block's words and pairs lie in it, and their learning counts."""
 
@@ -165,7 +174,7 @@ def _requests(parts: int):
         order = np.argsort(part, kind="stable")
         ends = np.cumsum(np.bincount(part, minlength=parts))
         present = np.flatnonzero(np.diff(ends, prepend=0))
-        pieces = lambda values: [piece.tobytes() for piece in np.split(values[order], ends[:-1]) if len(piece)]
+        pieces = lambda values: [packed(piece) for piece in np.split(values[order], ends[:-1]) if len(piece)]
         number = block.column("block")[0].as_py()
         return pa.table({
             "part": pa.array(present, pa.int32()), "block": pa.array([number] * len(present), pa.int32()),
@@ -177,11 +186,11 @@ def _requests(parts: int):
 
 def _answers(part: pa.Table) -> pa.Table:
     """Each block's words and pairs of one part of the hashes, counted over all blocks."""
-    keys = [np.frombuffer(k, np.uint64) for k in part.column("keys").to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.int32) for c in part.column("counts").to_pylist()])
+    keys = [unpacked(k, np.uint64) for k in part.column("keys").to_pylist()]
+    counts = np.concatenate([unpacked(c, np.int32) for c in part.column("counts").to_pylist()])
     _, which = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(which, counts).astype(np.int64)[which]
-    answers = [piece.tobytes() for piece in np.split(totals, np.cumsum([len(k) for k in keys])[:-1])]
+    answers = [packed(piece) for piece in np.split(totals, np.cumsum([len(k) for k in keys])[:-1])]
     return part.select(["block", "part"]).append_column("totals", pa.array(answers, pa.binary()))
 
 
@@ -191,7 +200,7 @@ def _score(parts: int, totals: Totals):
         part = read.keys % np.uint64(parts)
         counts = np.empty(len(part), np.int64)
         answers = answers.sort_by("part").column("totals").to_pylist()
-        counts[np.argsort(part, kind="stable")] = np.frombuffer(b"".join(answers), np.int64)
+        counts[np.argsort(part, kind="stable")] = np.concatenate([unpacked(answer, np.int64) for answer in answers])
         words, pairs = np.split(counts, [len(read.words)])
         first, second = np.empty((2, len(pairs)), np.int64)
         first[read.arc], second[read.arc] = read.state, read.token
