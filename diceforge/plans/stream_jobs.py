@@ -20,9 +20,9 @@ from diceforge.streaming import review_versions
 
 def resolve_event_copies(spark: SparkSession, events_path: str, work: str, consumers: dict | None = None) -> None:
     """Run copy resolution over the events into ``work``: the change log, the quarantine and one delta table per consumer."""
-    rev.use_durable_state_store(spark)
     every = {"quarantine": rev.quarantine_rows, **(consumers or {})}
-    rev.resolve_copies(spark, rev.read_event_stream(spark, events_path), work, f"{work}/checkpoints/changes", every)
+    with rev.durable_state_store(spark):
+        rev.resolve_copies(spark, rev.read_event_stream(spark, events_path), work, f"{work}/checkpoints/changes", every)
 
 
 def quarantined_events(spark: SparkSession, work: str) -> DataFrame:

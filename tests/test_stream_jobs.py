@@ -34,7 +34,10 @@ def _split_events(folder: str, out_dir: str) -> None:
 
 @pytest.mark.parametrize("job,sql", CASES, ids=["counts", "hourly"])
 def test_stream_jobs_match_sql_on_odd_rows(spark, odd_dir, job, sql):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
     actual = job(spark, f"{odd_dir}/review_events.parquet", scratch_path(spark, "t")).toPandas()
+    assert spark.conf.get(setting) == before
     assert_same_rows(actual, duck(odd_dir, sql))
 
 
