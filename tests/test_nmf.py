@@ -102,6 +102,16 @@ def test_observed_fit_never_rises_and_ends_at_a_minimum_of_its_last_side(spark):
         assert all(abs(s) < 1e-5 if f > 0 else s < 1e-5 for s, f in zip(slope, factors))
 
 
+def test_observed_fit_ends_by_its_tolerance_wherever_it_starts(spark):
+    cells = spark.createDataFrame(UNEVEN, "user_id long, item_id long, rating long")
+    ends = []
+    for seed in (5, 6):
+        _, history = fit_observed(cells, k=2, tolerance=0.01, seed=seed)
+        assert history[-2] - history[-1] <= 0.01 * history[-1]
+        ends.append(history[-1])
+    assert ends[0] == pytest.approx(ends[1], rel=0.1)
+
+
 def test_saved_model_scores_mixes_and_serves_new_users(spark, tmp_path):
     cells = spark.createDataFrame(UNEVEN, "user_id long, item_id long, rating long")
     batch = nmf.fit_biased_nmf(cells, 5, 3, k=2, max_iter=4)
