@@ -2,7 +2,8 @@
 
 A logistic regression over word pairs, learned from licence templates and from paragraphs of the corpus
 itself, names a paragraph's licence family or calls it unknown. A named family counts only if enough of
-the paragraph's word pairs also stand in one of the family's templates.
+the paragraph's telling word pairs also stand in one of the family's templates. Pairs that several families
+share ("released under", "public license") tell nothing, so a licence without a template stays unknown.
 """
 
 from __future__ import annotations
@@ -19,8 +20,40 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 
-# Notices and grants by which each family of licences is usually declared.
+# Names of each family's licences, put into the usual short declarations.
+NAMES = {
+    "AGPL": ["GNU Affero General Public License", "GNU Affero General Public License, version 3", "AGPL", "AGPLv3", "AGPL-3.0"],
+    "Apache": ["Apache License", "Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0", "Apache 2.0"],
+    "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause"],
+    "CC-BY": ["CC BY 2.0", "CC BY 3.0", "CC BY 4.0", "CC-BY-4.0", "Creative Commons Attribution 3.0 License"],
+    "CC-BY-NC": ["CC BY-NC 2.0", "CC BY-NC 3.0", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 3.0 License"],
+    "CC-BY-SA": ["CC BY-SA 2.0", "CC BY-SA 3.0", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 3.0 License"],
+    "EPL": ["Eclipse Public License", "Eclipse Public License 2.0", "Eclipse Public License v1.0", "EPL-2.0", "EPL 2.0"],
+    "GPL": ["GNU General Public License", "GNU General Public License, version 2", "GPL", "GPLv2", "GPLv3", "GPL-3.0"],
+    "ISC": ["ISC License", "ISC"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Lesser General Public License, version 2.1", "LGPL", "LGPLv3", "LGPL-2.1"],
+    "MIT": ["MIT License", "MIT"],
+    "MPL": ["Mozilla Public License", "Mozilla Public License 2.0", "MPL-2.0", "MPL 2.0"],
+    "Public domain": ["CC0", "CC0 1.0", "CC0-1.0", "Unlicense"],
+}
+DECLARATIONS = ["License: {}", "Released under the {}.", "Licensed under {}.", "This project is licensed under the terms of the {}.",
+                "This file is licensed under the {}.", "This software is licensed under the {}."]
+
+# Longer notices and grants by which each family of licences is usually declared.
 TEMPLATES = {
+    "AGPL": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
+    "EPL": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
@@ -79,6 +112,11 @@ TEMPLATES = {
     ],
 }
 
+def declarations(family: str) -> list[str]:
+    """The notices of a family, and its licences' names in every short declaration."""
+    return [*TEMPLATES[family], *(form.format(name) for name in NAMES[family] for form in DECLARATIONS)]
+
+
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -96,10 +134,11 @@ class LicenceClassifier:
     weights: np.ndarray
     bias: np.ndarray
     template_pairs: list[list[set]]
+    shared_pairs: set
     least_overlap: float = 0.6
 
     def paragraph(self, text: str) -> tuple[str, float, float]:
-        """Family, its probability and the share of word pairs that its closest template has too."""
+        """Family, its probability and the share of telling word pairs that its closest template has too."""
         pairs = word_pairs(text)
         rows = [self.features[p] for p in pairs if p in self.features]
         if not rows:
@@ -109,7 +148,8 @@ class LicenceClassifier:
         best = int(chances.argmax())
         if best == len(self.families):
             return UNKNOWN, 0.0, 0.0
-        overlap = max(sum(p in known for p in pairs) for known in self.template_pairs[best]) / len(pairs)
+        telling = [p for p in pairs if p not in self.shared_pairs]
+        overlap = max(sum(p in known for p in telling) for known in self.template_pairs[best]) / max(1, len(telling))
         family = self.families[best] if overlap >= self.least_overlap else UNKNOWN
         return family, float(chances[best] / chances.sum()), overlap
 
@@ -129,23 +169,25 @@ class LicenceClassifier:
         return scanned.asNondeterministic()(text)
 
 
-def train(background: list[str], templates: dict[str, list[str]] = TEMPLATES, variants: int = 30, seed: int = 3) -> LicenceClassifier:
+def train(background: list[str], templates: dict[str, list[str]] | None = None, variants: int = 6, seed: int = 3) -> LicenceClassifier:
     """Learn from altered copies of the templates and from ``background`` paragraphs as the unknown class.
 
-    A third of the examples is held out; there one temperature is fitted to the probabilities, so that
-    the unknown class gets its due share. Background paragraphs that look like a template are left out.
+    The probabilities are calibrated on texts that the model has not seen: a first model learns without every
+    fourth template and background paragraph, one temperature is fitted to its probabilities of those, and the
+    final model learns from all. Background paragraphs that look like a template are left out.
     """
     rng = random.Random(seed)
+    templates = templates or {family: declarations(family) for family in TEMPLATES}
     families = sorted(templates)
     sets = [[set(word_pairs(t)) for t in templates[f]] for f in families]
-    features = {p: i for i, p in enumerate(sorted({p for family in sets for known in family for p in known}))}
-    paragraphs = sorted(set(background))
+    families_of = Counter(p for family in sets for p in set().union(*family))
+    features = {p: i for i, p in enumerate(sorted(families_of))}
     strange = []
-    for text in paragraphs:
+    for text in sorted(set(background)):
         pairs = word_pairs(text)
         if pairs and not any(2 * sum(p in known for p in pairs) >= len(pairs) for family in sets for known in family):
-            strange.append((text, len(families)))
-    filler = [w for text, _ in strange for w in text.split()[:20]] or ["and"]
+            strange.append(text)
+    filler = [w for text in strange for w in text.split()] or ["and"]
 
     def altered(text: str) -> str:
         words = [w for w in text.split() if rng.random() > 0.05]
@@ -153,23 +195,27 @@ def train(background: list[str], templates: dict[str, list[str]] = TEMPLATES, va
             words.insert(rng.choice([0, len(words)]), rng.choice(filler))
         return " ".join(words)
 
-    known = [(t if i == 0 else altered(t), f) for f, name in enumerate(families) for t in templates[name] for i in range(variants)]
-    # Single words and short cuts of templates are no licence yet.
-    cuts = [(" ".join(rng.sample(t.split(), 2)), len(families)) for name in families for t in templates[name] if len(t.split()) > 3]
-    examples = known + strange + cuts
-    rng.shuffle(examples)
+    # Text, class, and whether it is kept from the first model.
+    examples = [(text, len(families), at % 4 == 3) for at, text in enumerate(strange)]
+    for f, name in enumerate(families):
+        for at, text in enumerate(templates[name]):
+            examples += [(altered(text) if i else text, f, at % 4 == 3) for i in range(variants)]
+            if len(text.split()) > 3:  # single words of templates are no licence yet
+                examples.append((" ".join(rng.sample(text.split(), 2)), len(families), at % 4 == 3))
     counts = np.zeros((len(examples), len(features)), np.float32)
-    for i, (text, _) in enumerate(examples):
+    for i, (text, _, _) in enumerate(examples):
         pairs = word_pairs(text)
         for pair, n in Counter(p for p in pairs if p in features).items():
             counts[i, features[pair]] = n / np.sqrt(len(pairs))
-    wanted = np.eye(len(families) + 1, dtype=np.float32)[[label for _, label in examples]]
-    held = np.arange(len(examples)) % 3 == 0
+    wanted = np.eye(len(families) + 1, dtype=np.float32)[[label for _, label, _ in examples]]
+    held = np.array([kept for _, _, kept in examples])
     weights, bias = _logistic(counts[~held], wanted[~held])
     logits = counts[held] @ weights + bias
     loss = lambda t: -(wanted[held] * _log_softmax(logits * t)).sum()
     sharpness = min(np.geomspace(0.2, 5, 33), key=loss)
-    return LicenceClassifier(families, features, weights * sharpness, bias * sharpness, sets)
+    weights, bias = _logistic(counts, wanted)
+    shared = {pair for pair, n in families_of.items() if n > 1}
+    return LicenceClassifier(families, features, weights * sharpness, bias * sharpness, sets, shared)
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
@@ -191,12 +237,10 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 300, rate: float = 4.0,
     return weights, bias
 
 
-def fit_licence_classifier(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", background_docs: int = 300) -> LicenceClassifier:
-    """Train against the paragraphs of about ``background_docs`` documents, picked by a hash of their id."""
-    rows = docs.select(F.coalesce(F.col(id_col).cast("string"), F.col(text_col)).alias("id"), F.col(text_col).alias("text"))
-    share = min(1.0, background_docs / max(1, docs.count()))
-    picked = rows.filter((F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)) & F.col("text").isNotNull())
-    return train([line for row in picked.select("text").collect() for line in row.text.split("\n")[:40]])
+def fit_licence_classifier(docs: DataFrame, text_col: str = "text", background: int = 4000, longest: int = 2000) -> LicenceClassifier:
+    """Train against at most ``background`` different paragraphs of up to ``longest`` characters, picked by their hash."""
+    paragraphs = docs.select(F.explode(F.split(text_col, "\n")).alias("line")).filter(F.length("line").between(1, longest)).distinct()
+    return train([row.line for row in paragraphs.orderBy(F.xxhash64("line"), "line").limit(background).collect()])
 
 
 def scan_licences(docs: DataFrame, classifier: LicenceClassifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

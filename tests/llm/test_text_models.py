@@ -114,3 +114,19 @@ def test_licences_are_named_and_other_text_is_unknown(spark):
     assert [r.licence for r in rows] == [licences.UNKNOWN] * len(ODD) + ["CC-BY-NC,MIT"]
     assert rows[-1].paragraphs == ["Released under the MIT License.", "Licensed under CC BY-NC 4.0."]
     assert licences.fit_licence_classifier(frame.limit(0)).paragraph("Released under the MIT License.")[0] == "MIT"
+
+
+def test_licences_are_told_from_their_relatives_and_from_unlisted_ones():
+    classifier = licences.train([])
+    for text, family in {
+        "Released under the BSD 2-Clause License": "BSD",
+        "License: MIT": "MIT",
+        "CC BY-SA 3.0": "CC-BY-SA",
+        "Licensed under CC BY-SA 3.0": "CC-BY-SA",
+        "This file is licensed under the GNU Affero General Public License, version 3.": "AGPL",
+        "This file is licensed under the GNU General Public License, version 3.": "GPL",
+        "Released under the ISC License.": "ISC",
+        "Released under the Foobar License.": licences.UNKNOWN,
+        "Licensed under the Example Public License, version 3.": licences.UNKNOWN,
+    }.items():
+        assert classifier.paragraph(text)[0] == family, text
