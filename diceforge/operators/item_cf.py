@@ -8,10 +8,11 @@ matrices and emits one partial sum per item pair; a grouped sum adds the
 partials.  Task memory is one product of two tiles, whatever the number of
 items or the users' activity.
 
-Predictions multiply each user's ratings by the neighbourhood weights: a
-join of the ratings to the neighbourhood table and one grouped sum per
-(user, item), partitioned by user so that the later top-k needs no further
-shuffle.
+Predictions multiply each user's ratings by the neighbourhood weights.  The
+users are dealt into blocks, each block gets its own copy of the neighbourhoods,
+and a task adds up a few users at a time, so that the products of ratings and
+weights are never stored or sent.  Neighbourhoods of a very large catalogue are
+joined to the ratings instead.
 """
 
 from __future__ import annotations
@@ -21,15 +22,18 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from diceforge.functions.hashing import u01
-from diceforge.session import broadcast_bounded, scalar
+from diceforge.session import BROADCAST_BYTE_LIMIT, broadcast_bounded, scalar
 
 GRAM_SCHEMA = "item_id long, neighbor_id long, dot double"
 TILE_WIDTH = 512
 MIN_TASKS_PER_TILE_PAIR = 4  # so that the users of two popular tiles do not all meet in one task
+CELLS_PER_BLOCK = 50_000  # rating cells whose users are predicted together
+PRODUCTS_AT_ONCE = 2_000_000  # numbers that one step of a block's predictions holds
 
 
 def _tile_products(width: int):
@@ -149,6 +153,54 @@ def item_neighborhoods(sim: DataFrame, size: int = 75, include_self: bool = True
     )
 
 
+def _block_predictions(average: bool, flag_rated: bool, most: int | None):
+    """Predictions for one block of users from their cells and the neighbourhoods."""
+
+    def run(cells: pa.Table, hoods: pa.Table) -> pa.Table:
+        encoded = pc.dictionary_encode(cells["user_id"].combine_chunks(), null_encoding="encode")
+        order = np.argsort(encoded.indices.to_numpy(), kind="stable")
+        user, rated_item = encoded.indices.to_numpy()[order], cells["item_id"].to_numpy()[order]
+        rating = cells["rating"].to_numpy()[order]
+        hoods = hoods.sort_by([("neighbor_id", "ascending"), ("item_id", "ascending")])
+        neighbor, sim = hoods["neighbor_id"].to_numpy(), hoods["sim"].to_numpy()
+        items, target = np.unique(hoods["item_id"].to_numpy(), return_inverse=True)
+        first = np.searchsorted(neighbor, rated_item)
+        counts = np.searchsorted(neighbor, rated_item, side="right") - first
+
+        found = []
+        starts = np.flatnonzero(np.r_[True, user[1:] != user[:-1]]) if len(user) and len(items) else np.zeros(0, int)
+        work = np.maximum(np.add.reduceat(counts, starts), len(items)).cumsum() if len(starts) else starts
+        for slice_starts in np.split(starts, np.flatnonzero(np.diff(work // PRODUCTS_AT_ONCE)) + 1) if len(starts) else []:
+            low, users = slice_starts[0], len(slice_starts)
+            high = np.searchsorted(user, user[slice_starts[-1]], side="right")
+            row, n = user[low:high] - user[low], counts[low:high]
+            entry = np.arange(n.sum()) + np.repeat(first[low:high] - n.cumsum() + n, n)
+            at = np.repeat(row, n) * len(items) + target[entry]
+            total = np.bincount(at, sim[entry] * np.repeat(rating[low:high], n), users * len(items)).reshape(users, -1)
+            weight = np.bincount(at, sim[entry], users * len(items)).reshape(users, -1)
+            score = np.divide(total, weight, out=np.zeros_like(total), where=weight > 0) if average else total
+            rated = np.zeros(score.shape, bool)
+            column = np.searchsorted(items, rated_item[low:high]).clip(max=len(items) - 1)
+            known = items[column] == rated_item[low:high]
+            rated[row[known], column[known]] = True
+            if most is None:
+                rows, columns = np.nonzero(weight > 0)
+            else:
+                rank = np.where(~rated & (score > 0), -score.round(12), np.inf)
+                columns = np.argsort(rank, axis=1, kind="stable")[:, :most]
+                rows = np.repeat(np.arange(users), columns.shape[1])
+                columns = columns.ravel()
+                chosen = rank[rows, columns] < np.inf
+                rows, columns = rows[chosen], columns[chosen]
+            found.append((rows + user[low], items[columns], score[rows, columns], rated[rows, columns]))
+        empty = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, bool))]
+        users, ids, scores, flags = (np.concatenate(part) for part in zip(*(found or empty)))
+        columns = {"user_id": encoded.dictionary.take(pa.array(users)), "item_id": ids, "prediction": scores}
+        return pa.table(columns | ({"rated": flags} if flag_rated else {}))
+
+    return run
+
+
 def predict_item_cf(
     history: DataFrame,
     neighborhoods: DataFrame,
@@ -156,24 +208,38 @@ def predict_item_cf(
     size: int | None = None,
     flag_rated: bool = False,
     average: bool = True,
+    most: int | None = None,
 ) -> DataFrame:
     """Similarity-weighted mean of each user's ratings over each item's neighbourhood.
 
     For user u and item i, S is the set of i's neighbours that u rated;
     ``prediction = sum_S sim * r / sum_S sim``.  Pairs with empty S are 0 and not
     listed.  With ``flag_rated`` a boolean ``rated`` column tells whether u rated i,
-    computed in the same aggregation (no extra join). With ``average=False`` the prediction is ``sum_S sim * r``.
+    computed in the same step (no extra join). With ``average=False`` the prediction is ``sum_S sim * r``.
+    A caller that goes on to :func:`top_unrated` says with ``most`` how many items it will take; rows that
+    cannot be among them may then be left out.
     Columns: ``user_id, item_id, prediction`` (+ ``rated``).
     """
-    bound = None if n_items is None or size is None else n_items * size
-    hood = broadcast_bounded(
-        neighborhoods.select(F.col("item_id").alias("_target"), F.col("neighbor_id").alias("item_id"), "sim"), bound
-    )
-    spark = history.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    by_user = history.select("user_id", "item_id", F.col("rating").cast("double").alias("rating")).repartition(
-        partitions, "user_id"
-    )
+    partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    rated = history.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
+    if n_items is None or size is None or n_items * size * 32 > BROADCAST_BYTE_LIMIT:
+        return _joined_predictions(rated, neighborhoods, partitions, flag_rated, average)
+    blocks = max(2 * partitions, math.ceil(history.count() / CELLS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("user_id"), F.lit(blocks)).alias("block")
+    every_block = history.sparkSession.range(blocks).withColumnRenamed("id", "block")
+    copies = neighborhoods.select("item_id", "neighbor_id", "sim").crossJoin(F.broadcast(every_block))
+    user_type = history.schema["user_id"].dataType.simpleString()
+    schema = f"user_id {user_type}, item_id long, prediction double" + (", rated boolean" if flag_rated else "")
+    by_block = rated.where(F.col("item_id").isNotNull()).select("*", block).groupBy("block")
+    return by_block.cogroup(copies.groupBy("block")).applyInArrow(_block_predictions(average, flag_rated, most), schema)
+
+
+def _joined_predictions(
+    rated: DataFrame, neighborhoods: DataFrame, partitions: int, flag_rated: bool, average: bool
+) -> DataFrame:
+    """:func:`predict_item_cf` by a join of ratings and neighbourhoods and one grouped sum per user and item."""
+    hood = neighborhoods.select(F.col("item_id").alias("_target"), F.col("neighbor_id").alias("item_id"), "sim")
+    by_user = rated.repartition(partitions, "user_id")
     contributions = by_user.join(hood, "item_id").select(
         "user_id",
         F.col("_target").alias("item_id"),

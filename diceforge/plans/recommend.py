@@ -28,7 +28,7 @@ def store_ratings(reviews: DataFrame):
 def top_items(cells: DataFrame, n_items: int, n: int = 5, size: int = 75) -> tuple[DataFrame, DataFrame]:
     """Each customer's ``n`` unrated items with the highest item-item prediction, and the neighbourhoods used."""
     hoods = item_cf.item_neighborhoods(item_cf.item_similarity(cells, n_items), size).persist()
-    return item_cf.top_unrated(item_cf.predict_item_cf(cells, hoods, n_items, size, flag_rated=True), n), hoods
+    return item_cf.top_unrated(item_cf.predict_item_cf(cells, hoods, n_items, size, flag_rated=True, most=n), n), hoods
 
 
 def recommend_next_systems(reviews: DataFrame, n: int = 5, size: int = 75) -> DataFrame:
@@ -51,7 +51,7 @@ def recommend_event_customers(spark: SparkSession, events_path: str, reviews: Da
     known = cells.join(arrived.select("user_id").distinct(), "user_id", "left_semi")
     history = arrived.unionByName(known).groupBy("user_id", "item_id").agg(F.sum("rating").alias("rating"))
     hoods = item_cf.item_neighborhoods(item_cf.item_similarity(cells, n_items), size).persist()
-    top = item_cf.top_unrated(item_cf.predict_item_cf(history, hoods, n_items, size, flag_rated=True), n)
+    top = item_cf.top_unrated(item_cf.predict_item_cf(history, hoods, n_items, size, flag_rated=True, most=n), n)
     lists = top.join(dictionary, "item_id").select("user_id", "rank", "item_id", "system", "prediction")
     return saved.save(spark, lists, f"{work}/recommended").select(lists.columns)
 

@@ -68,3 +68,30 @@ def test_gram_matrix_over_many_tiles(spark):
 def test_evaluation_of_whole_users_has_one_row_per_variant(cells):
     out = {r.exclude_self: r for r in evaluate_item_cf(cells, 4).collect()}
     assert out[False].n == out[True].n > 0
+
+
+def test_prediction_step_gives_no_more_rows_than_will_be_listed(spark):
+    rows = [(user, item, 1 + (user * item) % 3) for user in range(60) for item in range(12) if (user + item * item) % 5 < 2]
+    cells = spark.createDataFrame(rows, "user_id long, item_id long, rating long").persist()
+    hoods = item_cf.item_neighborhoods(item_cf.item_similarity(cells, 12), 75).persist()
+    everything = item_cf.predict_item_cf(cells, hoods, flag_rated=True)  # no sizes given: by a join
+    few = item_cf.predict_item_cf(cells, hoods, 12, 75, flag_rated=True, most=2).persist()
+    assert few.groupBy("user_id").count().where("count > 2").count() == 0
+    listed = [
+        {(r.user_id, r.rank): (r.item_id, round(r.prediction, 9)) for r in item_cf.top_unrated(scores, 2).collect()}
+        for scores in (everything, few)
+    ]
+    assert listed[0] == listed[1] and len(listed[0]) > 60
+
+
+def test_predictions_in_blocks_equal_those_by_a_join(spark, monkeypatch):
+    monkeypatch.setattr(item_cf, "PRODUCTS_AT_ONCE", 50)
+    rows = [(user, item, 1 + (user * item) % 3) for user in range(40) for item in range(9) if (user + item * item) % 5 < 2]
+    cells = spark.createDataFrame([(user or None, item, rating) for user, item, rating in rows], "user_id long, item_id long, rating long")
+    hoods = item_cf.item_neighborhoods(item_cf.item_similarity(cells.dropna(), 9), 4).persist()
+    for average in (True, False):
+        by_join, by_block = (
+            {(r.user_id, r.item_id): (round(r.prediction, 9), r.rated) for r in scores.collect()}
+            for scores in (item_cf.predict_item_cf(cells, hoods, *sizes, flag_rated=True, average=average) for sizes in ((), (9, 4)))
+        )
+        assert by_join == by_block and by_join
