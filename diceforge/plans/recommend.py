@@ -64,7 +64,9 @@ def explain_recommendations(reviews: DataFrame, n: int = 5, size: int = 75) -> D
     dictionary, n_items, cells = store_ratings(reviews)
     top, hoods = top_items(cells, n_items, n, size)
     own = cells.select("user_id", F.col("item_id").alias("neighbor_id"), "rating")
-    reasons = top.join(hoods.select("item_id", "neighbor_id", "sim"), "item_id").join(own, ["user_id", "neighbor_id"])
+    # The customer's few own systems come first: a whole neighbourhood beside every recommendation would be far more rows.
+    near = broadcast_bounded(hoods.select("item_id", "neighbor_id", "sim"), n_items * size)
+    reasons = top.join(own, "user_id").join(near, ["item_id", "neighbor_id"])
     total = F.sum("sim").over(Window.partitionBy("user_id", "item_id"))
     shares = reasons.withColumn("contribution", F.col("sim") * F.col("rating") / total)
     because = dictionary.select(F.col("item_id").alias("neighbor_id"), F.col("system").alias("because_system"))
