@@ -136,3 +136,20 @@ def test_saved_model_scores_mixes_and_serves_new_users(spark, tmp_path):
     new = spark.createDataFrame([(9, i, r) for u, i, r in UNEVEN if u == 3], "user_id long, item_id long, rating long")
     assert {r.item_id: r.prediction for r in nmf_jobs.predict_cold_users(batch, new).collect()} == pytest.approx(
         {i: by_hand(3, i, np.eye(2)) for i in range(3)})
+
+
+def test_candidates_solved_together_in_small_slices_equal_single_fits(spark, monkeypatch):
+    rows = [(user, item, 1 + (3 * user + item) % 4) for user in range(25) for item in range(6) if (user * item + user) % 3]
+    cells = spark.createDataFrame(rows, "user_id long, item_id long, rating long")
+    candidates = [nmf.Candidate(0, 0.0, 0.1), nmf.Candidate(1, 0.5, 0.3), nmf.Candidate(2, 0.9, 0.9)]
+
+    def factors(some):
+        batch = nmf.BiasedNMFBatch(cells, 27, 7, 2, some, max_iter=7, thresh=0.05)
+        batch.run()
+        return {(r.model, r.user_id): (r.f0, r.f1) for r in batch.user_factors().collect()}
+
+    alone = {key: value for candidate in candidates for key, value in factors([candidate]).items()}
+    monkeypatch.setattr(nmf, "NUMBERS_AT_ONCE", 40)
+    together = factors(candidates)
+    assert len(together) == 3 * 27 and together.keys() == alone.keys()
+    assert all(together[key] == pytest.approx(alone[key], abs=1e-8) for key in alone)
