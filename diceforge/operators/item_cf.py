@@ -11,8 +11,12 @@ items or the users' activity.
 Predictions multiply each user's ratings by the neighbourhood weights.  The
 users are dealt into blocks, each block gets its own copy of the neighbourhoods,
 and a task adds up a few users at a time, so that the products of ratings and
-weights are never stored or sent.  Neighbourhoods of a very large catalogue are
-joined to the ratings instead.
+weights are never stored or sent.  In a very large catalogue a block gets the
+weights of the items that its users rated only.
+
+Where an item either was chosen or not, :func:`nearest_by_common_users` finds the
+neighbourhoods of a large catalogue without listing the pairs of items: a task has
+all users of its items, and so adds up an item's whole row and keeps the nearest.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ TILE_WIDTH = 512
 MIN_TASKS_PER_TILE_PAIR = 4  # so that the users of two popular tiles do not all meet in one task
 CELLS_PER_BLOCK = 50_000  # rating cells whose users are predicted together
 PRODUCTS_AT_ONCE = 2_000_000  # numbers that one step of a block's predictions holds
+DENSE_FROM = 16  # a block adds up in a full matrix of users and items unless that has so many times more cells than products
 
 
 def _tile_products(width: int):
@@ -153,6 +158,62 @@ def item_neighborhoods(sim: DataFrame, size: int = 75, include_self: bool = True
     )
 
 
+def _nearest_rows(size: int):
+    """Neighbourhoods of one block's items from the items of every user who has one of them."""
+
+    def run(users: pa.Table, counts: pa.Table) -> pa.Table:
+        counts = counts.sort_by("item_id")
+        items, norm = counts["item_id"].to_numpy(), np.sqrt(counts["users"].to_numpy())
+        own = np.flatnonzero(counts["own"].to_numpy())
+        lists = users["items"].combine_chunks()
+        ends = np.r_[0, lists.value_lengths().to_numpy().cumsum()].astype(np.int64)
+        chosen = np.searchsorted(items, lists.flatten().to_numpy()).astype(np.int32)
+        is_own = np.zeros(len(items), bool)
+        is_own[own] = True
+        cells = np.flatnonzero(is_own[chosen])  # where the users' lists name one of the block's items
+        cells = cells[np.argsort(chosen[cells], kind="stable")]
+        user = np.searchsorted(ends, cells, side="right") - 1
+        begins, stops = (np.searchsorted(chosen[cells], own, side=side) for side in ("left", "right"))
+        found = []
+        for item, begin, stop in zip(own, begins, stops):
+            low = ends[user[begin:stop]]
+            n = ends[user[begin:stop] + 1] - low
+            met = np.sort(chosen[np.arange(n.sum()) + np.repeat(low - n.cumsum() + n, n)])
+            starts = np.flatnonzero(np.r_[True, met[1:] != met[:-1]]) if len(met) else np.zeros(0, int)
+            other, common = met[starts], np.diff(np.r_[starts, len(met)])
+            sim = np.minimum(1.0, common / (norm[item] * norm[other]))  # rounding may pass 1
+            others = other != item
+            other, sim = np.r_[other[others], item], np.r_[sim[others], 1.0]
+            rounded = sim.round(12)
+            if len(sim) > size:
+                near = np.flatnonzero(rounded >= np.partition(rounded, -size)[-size])
+                other, sim, rounded = other[near], sim[near], rounded[near]
+            best = np.lexsort((-other, -rounded))[:size]
+            found.append((np.full(len(best), item), np.arange(1, len(best) + 1), other[best], sim[best]))
+        item, rank, other, sim = (np.concatenate(part) for part in zip(*found)) if found else [np.zeros(0, int)] * 3 + [np.zeros(0)]
+        return pa.table({"item_id": items[item], "rank": rank.astype(np.int32), "neighbor_id": items[other], "sim": sim})
+
+    return run
+
+
+def nearest_by_common_users(chosen: DataFrame, size: int = 75) -> DataFrame:
+    """:func:`item_neighborhoods` by cosine of distinct ``user_id, item_id`` pairs, for catalogues of any size.
+
+    The items are dealt into blocks. A block gets the item lists of all users who chose one of its items, adds up the
+    common users of one item with all others at a time and returns the nearest. What is sent is a copy of a user's
+    list per block at most; the pairs of items, whose number grows with the square of the lists, are not.
+    """
+    partitions = int(chosen.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    blocks = chosen.sparkSession.range(partitions).withColumnRenamed("id", "block")
+    block_of = lambda item: F.pmod(item, F.lit(partitions)).cast("long")
+    counts = chosen.groupBy("item_id").agg(F.count(F.lit(1)).alias("users")).crossJoin(F.broadcast(blocks))
+    lists = chosen.groupBy("user_id").agg(F.collect_list("item_id").alias("items")).where(F.size("items") > 1)
+    needed = F.explode(F.array_distinct(F.transform("items", block_of))).alias("block")
+    by_block = lists.select(needed, "items").repartition(partitions, "block").groupBy("block")
+    copies = counts.withColumn("own", block_of(F.col("item_id")) == F.col("block")).repartition(partitions, "block").groupBy("block")
+    return by_block.cogroup(copies).applyInArrow(_nearest_rows(size), "item_id long, rank int, neighbor_id long, sim double")
+
+
 def _block_predictions(average: bool, flag_rated: bool, most: int | None):
     """Predictions for one block of users from their cells and the neighbourhoods."""
 
@@ -161,38 +222,47 @@ def _block_predictions(average: bool, flag_rated: bool, most: int | None):
         order = np.argsort(encoded.indices.to_numpy(), kind="stable")
         user, rated_item = encoded.indices.to_numpy()[order], cells["item_id"].to_numpy()[order]
         rating = cells["rating"].to_numpy()[order]
-        hoods = hoods.sort_by([("neighbor_id", "ascending"), ("item_id", "ascending")])
-        neighbor, sim = hoods["neighbor_id"].to_numpy(), hoods["sim"].to_numpy()
-        items, target = np.unique(hoods["item_id"].to_numpy(), return_inverse=True)
-        first = np.searchsorted(neighbor, rated_item)
-        counts = np.searchsorted(neighbor, rated_item, side="right") - first
+        near = hoods.sort_by("neighbor_id").combine_chunks()
+        neighbor, lists = near["neighbor_id"].to_numpy(), near["near"].combine_chunks()
+        ends = np.r_[0, lists.value_lengths().to_numpy().cumsum()].astype(np.int64)
+        flat = lists.flatten()
+        sim = flat.field("sim").to_numpy()
+        items, target = np.unique(flat.field("item_id").to_numpy(), return_inverse=True)
+        first = ends[np.searchsorted(neighbor, rated_item)]
+        counts = ends[np.searchsorted(neighbor, rated_item, side="right")] - first
 
         found = []
         starts = np.flatnonzero(np.r_[True, user[1:] != user[:-1]]) if len(user) and len(items) else np.zeros(0, int)
-        work = np.maximum(np.add.reduceat(counts, starts), len(items)).cumsum() if len(starts) else starts
+        products = np.add.reduceat(counts, starts) if len(starts) else starts
+        dense = len(starts) * len(items) <= DENSE_FROM * products.sum()
+        work = (np.maximum(products, len(items)) if dense else products).cumsum()
         for slice_starts in np.split(starts, np.flatnonzero(np.diff(work // PRODUCTS_AT_ONCE)) + 1) if len(starts) else []:
             low, users = slice_starts[0], len(slice_starts)
             high = np.searchsorted(user, user[slice_starts[-1]], side="right")
             row, n = user[low:high] - user[low], counts[low:high]
             entry = np.arange(n.sum()) + np.repeat(first[low:high] - n.cumsum() + n, n)
             at = np.repeat(row, n) * len(items) + target[entry]
-            total = np.bincount(at, sim[entry] * np.repeat(rating[low:high], n), users * len(items)).reshape(users, -1)
-            weight = np.bincount(at, sim[entry], users * len(items)).reshape(users, -1)
-            score = np.divide(total, weight, out=np.zeros_like(total), where=weight > 0) if average else total
-            rated = np.zeros(score.shape, bool)
+            cell, size = at, users * len(items)
+            if not dense:
+                cells_met, cell = np.unique(at, return_inverse=True)
+                size = len(cells_met)
+            total = np.bincount(cell, sim[entry] * np.repeat(rating[low:high], n), size)
+            weight = np.bincount(cell, sim[entry], size)
+            kept = np.flatnonzero(weight > 0)
+            score = total[kept] / weight[kept] if average else total[kept]
+            kept = kept if dense else cells_met[kept]
             column = np.searchsorted(items, rated_item[low:high]).clip(max=len(items) - 1)
             known = items[column] == rated_item[low:high]
-            rated[row[known], column[known]] = True
-            if most is None:
-                rows, columns = np.nonzero(weight > 0)
-            else:
-                rank = np.where(~rated & (score > 0), -score.round(12), np.inf)
-                columns = np.argsort(rank, axis=1, kind="stable")[:, :most]
-                rows = np.repeat(np.arange(users), columns.shape[1])
-                columns = columns.ravel()
-                chosen = rank[rows, columns] < np.inf
-                rows, columns = rows[chosen], columns[chosen]
-            found.append((rows + user[low], items[columns], score[rows, columns], rated[rows, columns]))
+            own = np.sort(row[known] * len(items) + column[known])
+            rated = own[np.searchsorted(own, kept).clip(max=len(own) - 1)] == kept if len(own) else np.zeros(len(kept), bool)
+            rows, columns = np.divmod(kept, len(items))
+            if most is not None:
+                chosen = np.flatnonzero(~rated & (score > 0))
+                chosen = chosen[np.lexsort((columns[chosen], -score[chosen].round(12), rows[chosen]))]
+                place = np.arange(len(chosen)) - np.searchsorted(rows[chosen], rows[chosen])
+                chosen = chosen[place < most]
+                rows, columns, score, rated = rows[chosen], columns[chosen], score[chosen], rated[chosen]
+            found.append((rows + user[low], items[columns], score, rated))
         empty = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, bool))]
         users, ids, scores, flags = (np.concatenate(part) for part in zip(*(found or empty)))
         columns = {"user_id": encoded.dictionary.take(pa.array(users)), "item_id": ids, "prediction": scores}
@@ -221,42 +291,19 @@ def predict_item_cf(
     Columns: ``user_id, item_id, prediction`` (+ ``rated``).
     """
     partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    rated = history.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
-    if n_items is None or size is None or n_items * size * 32 > BROADCAST_BYTE_LIMIT:
-        return _joined_predictions(rated, neighborhoods, partitions, flag_rated, average)
     blocks = max(2 * partitions, math.ceil(history.count() / CELLS_PER_BLOCK))
     block = F.pmod(F.xxhash64("user_id"), F.lit(blocks)).alias("block")
-    every_block = history.sparkSession.range(blocks).withColumnRenamed("id", "block")
-    copies = neighborhoods.select("item_id", "neighbor_id", "sim").crossJoin(F.broadcast(every_block))
+    rated = history.where(F.col("item_id").isNotNull()).select("user_id", "item_id", F.col("rating").cast("double").alias("rating"), block)
+    near = neighborhoods.groupBy("neighbor_id").agg(F.collect_list(F.struct("item_id", "sim")).alias("near"))
+    if n_items is None or size is None or n_items * size * 32 > BROADCAST_BYTE_LIMIT:
+        copies = rated.select(F.col("block").alias("for_block"), F.col("item_id").alias("neighbor_id")).distinct().join(near, "neighbor_id")
+    else:
+        copies = near.crossJoin(F.broadcast(history.sparkSession.range(blocks).withColumnRenamed("id", "for_block")))
     user_type = history.schema["user_id"].dataType.simpleString()
     schema = f"user_id {user_type}, item_id long, prediction double" + (", rated boolean" if flag_rated else "")
-    by_block = rated.where(F.col("item_id").isNotNull()).select("*", block).groupBy("block")
-    return by_block.cogroup(copies.groupBy("block")).applyInArrow(_block_predictions(average, flag_rated, most), schema)
-
-
-def _joined_predictions(
-    rated: DataFrame, neighborhoods: DataFrame, partitions: int, flag_rated: bool, average: bool
-) -> DataFrame:
-    """:func:`predict_item_cf` by a join of ratings and neighbourhoods and one grouped sum per user and item."""
-    hood = neighborhoods.select(F.col("item_id").alias("_target"), F.col("neighbor_id").alias("item_id"), "sim")
-    by_user = rated.repartition(partitions, "user_id")
-    contributions = by_user.join(hood, "item_id").select(
-        "user_id",
-        F.col("_target").alias("item_id"),
-        (F.col("sim") * F.col("rating")).alias("_num"),
-        F.col("sim").alias("_den"),
-        F.lit(False).alias("_rated"),
-    )
-    if flag_rated:
-        contributions = contributions.unionByName(
-            by_user.select("user_id", "item_id", F.lit(0.0).alias("_num"), F.lit(0.0).alias("_den"), F.lit(True).alias("_rated"))
-        )
-    agg = contributions.groupBy("user_id", "item_id").agg(
-        F.sum("_num").alias("_num"), F.sum("_den").alias("_den"), F.max("_rated").alias("rated")
-    )
-    out = agg.where(F.col("_den") > 0).withColumn("prediction", F.col("_num") / F.col("_den") if average else F.col("_num"))
-    cols = ["user_id", "item_id", "prediction"] + (["rated"] if flag_rated else [])
-    return out.select(*cols)
+    by_block = rated.repartition(partitions, "block").groupBy("block")
+    copies = copies.select("for_block", "neighbor_id", "near").repartition(partitions, "for_block").groupBy("for_block")
+    return by_block.cogroup(copies).applyInArrow(_block_predictions(average, flag_rated, most), schema)
 
 
 def top_unrated(predictions: DataFrame, n: int = 5) -> DataFrame:

@@ -15,15 +15,15 @@ def recommend_products(docs: DataFrame, most: int = 5, size: int = 75) -> DataFr
     """Each customer's ``most`` products with the highest score: ``user_id, rank, product_id, score``.
 
     Products are similar if the same customers reviewed them (cosine, each review once). A product's score is the sum of
-    its similarities to the reviewed ones among its ``size`` nearest. Customers' pairs of products are added up in tiles
-    inside the tasks, never listed one by one; the work still grows with the square of a customer's products.
+    its similarities to the reviewed ones among its ``size`` nearest. Customers' pairs of products are added up inside
+    the tasks, which return each product's nearest only; the work still grows with the square of a customer's products.
     """
     reviewed = docs.select(F.col("cust_id").alias("user_id"), "product_id").distinct()
     numbers = cut_lineage(range_index(reviewed, "product_id", "item_id"))  # in the order of the products' own ids
     n_products = numbers.count()
     cells = cut_lineage(reviewed.join(numbers, "product_id").select("user_id", "item_id", F.lit(1).alias("rating")))
-    hoods = item_cf.item_neighborhoods(item_cf.item_similarity(cells, n_products), size)
-    scored = item_cf.predict_item_cf(cells, hoods, n_products, size, flag_rated=True, average=False)
+    hoods = cut_lineage(item_cf.nearest_by_common_users(cells.select("user_id", "item_id"), size))
+    scored = item_cf.predict_item_cf(cells, hoods, n_products, size, flag_rated=True, average=False, most=most)
     return item_cf.top_unrated(scored, most).join(numbers, "item_id").select(
         "user_id", "rank", "product_id", F.col("prediction").alias("score")
     )

@@ -1,9 +1,11 @@
 """Item-item cosine filtering against values worked out by hand, and against SQL over many tiles."""
 
+import numpy as np
 import pytest
 
 from diceforge.operators import item_cf
 from diceforge.plans.item_cf_jobs import evaluate_item_cf
+from table_checks import assert_same_rows
 
 CELLS = [(1, 0, 2), (1, 1, 1), (2, 0, 1), (2, 2, 3), (4, 1, 2), (4, 2, 1), (5, 3, 1)]
 
@@ -95,3 +97,30 @@ def test_predictions_in_blocks_equal_those_by_a_join(spark, monkeypatch):
             for scores in (item_cf.predict_item_cf(cells, hoods, *sizes, flag_rated=True, average=average) for sizes in ((), (9, 4)))
         )
         assert by_join == by_block and by_join
+
+
+def test_nearest_by_common_users_equal_the_ranked_similarities(spark):
+    rng = np.random.default_rng(3)
+    pairs = sorted({(int(u), int(i)) for u, i in zip(rng.integers(0, 40, 300), rng.integers(0, 25, 300) ** 2 // 25)}) + [(99, 70)]
+    cells = spark.createDataFrame([(u, i, 1) for u, i in pairs], "user_id long, item_id long, rating long").persist()
+    for size in (3, 75):
+        ranked = item_cf.item_neighborhoods(item_cf.item_similarity(cells, 71), size).toPandas()
+        assert_same_rows(item_cf.nearest_by_common_users(cells.select("user_id", "item_id"), size).toPandas(), ranked)
+
+
+def test_predictions_equal_plain_sums_in_a_full_and_in_a_sparse_matrix(spark, monkeypatch):
+    rows = [(user, item, 1 + (user * item) % 3) for user in range(30) for item in range(9) if (user + item * item) % 5 < 2]
+    cells = spark.createDataFrame(rows, "user_id long, item_id long, rating long").persist()
+    hoods = item_cf.item_neighborhoods(item_cf.item_similarity(cells, 9), 4).persist()
+    sums = {}
+    for near in hoods.collect():
+        for user, item, rating in rows:
+            if item == near.neighbor_id:
+                total, weight = sums.get((user, near.item_id), (0, 0))
+                sums[user, near.item_id] = total + near.sim * rating, weight + near.sim
+    expected = {pair: total / weight for pair, (total, weight) in sums.items()}
+    for dense_from in (0, 10**6):
+        monkeypatch.setattr(item_cf, "DENSE_FROM", dense_from)
+        for sizes in ((), (9, 4)):
+            found = {(r.user_id, r.item_id): r.prediction for r in item_cf.predict_item_cf(cells, hoods, *sizes).collect()}
+            assert found == pytest.approx(expected)
