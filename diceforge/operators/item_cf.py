@@ -248,20 +248,25 @@ def _block_predictions(average: bool, flag_rated: bool, most: int | None):
                 size = len(cells_met)
             total = np.bincount(cell, sim[entry] * np.repeat(rating[low:high], n), size)
             weight = np.bincount(cell, sim[entry], size)
-            kept = np.flatnonzero(weight > 0)
-            score = total[kept] / weight[kept] if average else total[kept]
-            kept = kept if dense else cells_met[kept]
+            score = np.divide(total, weight, out=np.zeros_like(total), where=weight > 0) if average else total
             column = np.searchsorted(items, rated_item[low:high]).clip(max=len(items) - 1)
             known = items[column] == rated_item[low:high]
-            own = np.sort(row[known] * len(items) + column[known])
-            rated = own[np.searchsorted(own, kept).clip(max=len(own) - 1)] == kept if len(own) else np.zeros(len(kept), bool)
-            rows, columns = np.divmod(kept, len(items))
+            own = row[known] * len(items) + column[known]
+            rated = np.zeros(size, bool)
+            rated[own if dense else np.flatnonzero(np.isin(cells_met, own))] = True
+            kept = weight > 0
             if most is not None:
-                chosen = np.flatnonzero(~rated & (score > 0))
-                chosen = chosen[np.lexsort((columns[chosen], -score[chosen].round(12), rows[chosen]))]
-                place = np.arange(len(chosen)) - np.searchsorted(rows[chosen], rows[chosen])
-                chosen = chosen[place < most]
-                rows, columns, score, rated = rows[chosen], columns[chosen], score[chosen], rated[chosen]
+                kept &= ~rated & (score > 0)
+                if dense and len(items) > most:  # only what reaches the user's last place needs sorting
+                    order = np.where(kept, -score.round(12), np.inf).reshape(users, -1)
+                    kept &= (order <= np.partition(order, most - 1, axis=1)[:, most - 1 : most]).ravel()
+            kept = np.flatnonzero(kept)
+            rows, columns = np.divmod(kept if dense else cells_met[kept], len(items))
+            score, rated = score[kept], rated[kept]
+            if most is not None:
+                best = np.lexsort((columns, -score.round(12), rows))
+                best = best[np.arange(len(best)) - np.searchsorted(rows[best], rows[best]) < most]
+                rows, columns, score, rated = rows[best], columns[best], score[best], rated[best]
             found.append((rows + user[low], items[columns], score, rated))
         empty = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, bool))]
         users, ids, scores, flags = (np.concatenate(part) for part in zip(*(found or empty)))
