@@ -296,7 +296,9 @@ def predict_item_cf(
     Columns: ``user_id, item_id, prediction`` (+ ``rated``).
     """
     partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    blocks = max(2 * partitions, math.ceil(history.count() / CELLS_PER_BLOCK))
+    # Each block gets a copy of the weights, so their number follows the cells and the cores, not the shuffle partitions.
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    blocks = max(2 * min(partitions, cores), math.ceil(history.count() / CELLS_PER_BLOCK))
     block = F.pmod(F.xxhash64("user_id"), F.lit(blocks)).alias("block")
     rated = history.where(F.col("item_id").isNotNull()).select("user_id", "item_id", F.col("rating").cast("double").alias("rating"), block)
     near = neighborhoods.groupBy("neighbor_id").agg(F.collect_list(F.struct("item_id", "sim")).alias("near"))

@@ -1,5 +1,7 @@
 """Item-item cosine filtering against values worked out by hand, and against SQL over many tiles."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -124,3 +126,15 @@ def test_predictions_equal_plain_sums_in_a_full_and_in_a_sparse_matrix(spark, mo
         for sizes in ((), (9, 4)):
             found = {(r.user_id, r.item_id): r.prediction for r in item_cf.predict_item_cf(cells, hoods, *sizes).collect()}
             assert found == pytest.approx(expected)
+
+
+def test_copies_of_the_weights_do_not_grow_with_the_shuffle_partitions(spark, cells):
+    hoods = item_cf.item_neighborhoods(item_cf.item_similarity(cells, 4)).persist()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        plan = item_cf.predict_item_cf(cells, hoods, 4, 75)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    blocks = int(re.search(r"Range \(0, (\d+)", plan)[1])
+    assert blocks <= 2 * spark.sparkContext.defaultParallelism
