@@ -166,3 +166,13 @@ def test_two_half_steps_take_few_spark_jobs(spark):
 
     _, two, six = (jobs(run, steps) for run, steps in enumerate((2, 2, 6)))  # the first run also fills the caches
     assert six - two <= 12
+
+
+def test_cells_are_sorted_and_packed_once_for_all_half_steps(spark):
+    rows = [(user, item, 1 + (user + item) % 3) for user in range(30) for item in range(5) if (user * item) % 4 < 3]
+    batch = nmf.BiasedNMFBatch(spark.createDataFrame(rows, "user_id long, item_id long, rating long"), 30, 5, 2, [nmf.Candidate(0, 0.1, 0.1)])
+    batch.run(exact_steps=2)
+    blocks = batch.by_block.collect()
+    assert len(blocks) <= batch.blocks
+    assert sorted(user for block in blocks for user in block.user_id) == list(range(30))
+    assert all(block.user_id == sorted(block.user_id) for block in blocks)
